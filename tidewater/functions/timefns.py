@@ -1,0 +1,14 @@
+"""Epoch and window-bound helpers for integer event times."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, functions as F
+
+
+def epoch_window_start(ts: Column, size: int) -> Column:
+    """Start of the epoch-aligned window ``[start, start + size)`` holding ``ts`` (same unit)."""
+    return (F.floor(ts / F.lit(size)) * F.lit(size)).cast("bigint")
+
+
+def seconds_to_timestamp(ts: Column) -> Column:
+    return F.timestamp_seconds(ts)
