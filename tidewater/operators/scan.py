@@ -15,8 +15,9 @@ The summary table has at most one row per (key, bucket), so it stays small next
 the data; with no key it has one row per bucket and is broadcast.
 
 Only associative combinations are offered: ``sum``, ``count``, ``max``, ``min``,
-``last`` (last non-null so far), ``prev`` (the previous row's value, nulls kept) and
-``first`` (the key's first value overall).
+``last`` (last non-null so far), ``prev`` (the previous row's value, nulls kept),
+``first`` (the key's first value overall) and ``max_before`` (maximum over the
+earlier rows only).
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 BUCKET = "_bucket"
-KINDS = ("sum", "count", "max", "min", "last", "prev", "first")
+KINDS = ("sum", "count", "max", "min", "last", "prev", "first", "max_before")
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,9 @@ def running(
         elif s.kind == "max":
             local_cols.append(F.max(e).over(upto).alias(f"_l_{s.name}"))
             summary_aggs.append(F.max(e).alias(f"_s_{s.name}"))
+        elif s.kind == "max_before":
+            local_cols.append(F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_l_{s.name}"))
+            summary_aggs.append(F.max(e).alias(f"_s_{s.name}"))
         elif s.kind == "min":
             local_cols.append(F.min(e).over(upto).alias(f"_l_{s.name}"))
             summary_aggs.append(F.min(e).alias(f"_s_{s.name}"))
@@ -133,7 +137,7 @@ def running(
         c = F.col(f"_s_{s.name}")
         if s.kind in ("sum", "count"):
             carry_cols.append(F.sum(c).over(before).alias(f"_c_{s.name}"))
-        elif s.kind == "max":
+        elif s.kind in ("max", "max_before"):
             carry_cols.append(F.max(c).over(before).alias(f"_c_{s.name}"))
         elif s.kind == "min":
             carry_cols.append(F.min(c).over(before).alias(f"_c_{s.name}"))
@@ -157,7 +161,7 @@ def running(
             v = F.when(cc.isNull(), lc).when(lc.isNull(), cc).otherwise(cc + lc)
         elif s.kind == "count":
             v = F.coalesce(cc, F.lit(0)) + lc
-        elif s.kind == "max":
+        elif s.kind in ("max", "max_before"):
             v = F.greatest(cc, lc)
         elif s.kind == "min":
             v = F.least(cc, lc)
