@@ -70,3 +70,10 @@ def lines_as_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINES_AS_FILES_SQL = "SELECT source, line_no, text FROM word_lines"
+
+
+WORD_TOTALS_SQL = r"""
+WITH s AS (
+  SELECT CASE WHEN rtrim(text, ' ') = '' THEN [] ELSE string_split(rtrim(text, ' '), ' ') END AS toks FROM word_lines)
+SELECT word, count(*) AS n FROM (SELECT unnest(toks) AS word FROM s) GROUP BY 1
+"""
