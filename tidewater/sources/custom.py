@@ -1,0 +1,100 @@
+"""A user-written partitioned source plugged into batch and streaming reads.
+
+``ParquetGroupsSource`` (format ``"parquet_groups"``) lists the Parquet files of a
+folder (or one file) and makes every row group an input partition, read with
+pyarrow inside the task.  As a stream its offset is the number of row groups seen
+in the folder, in (file name, group) order, so files added later are picked up by
+the next micro-batch and a restarted query resumes from its checkpointed offset.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+
+
+def _groups(path: str) -> list[tuple[str, int]]:
+    import pyarrow.parquet as pq
+
+    files = [path] if os.path.isfile(path) else sorted(
+        os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet") and not f.startswith((".", "_"))
+    )
+    out = []
+    for f in files:
+        for g in range(pq.ParquetFile(f).metadata.num_row_groups):
+            out.append((f, g))
+    return out
+
+
+class GroupPartition(InputPartition):
+    def __init__(self, file: str, group: int):
+        super().__init__((file, group))
+        self.file = file
+        self.group = group
+
+
+def _read_group(part: GroupPartition, columns: list[str]):
+    import pyarrow.parquet as pq
+
+    table = pq.ParquetFile(part.file).read_row_group(part.group, columns=columns)
+    yield from table.to_batches()
+
+
+class _BatchReader(DataSourceReader):
+    def __init__(self, path: str, columns: list[str]):
+        self.path = path
+        self.columns = columns
+
+    def partitions(self):
+        return [GroupPartition(f, g) for f, g in _groups(self.path)]
+
+    def read(self, partition):
+        yield from _read_group(partition, self.columns)
+
+
+class _StreamReader(DataSourceStreamReader):
+    def __init__(self, path: str, columns: list[str]):
+        self.path = path
+        self.columns = columns
+
+    def initialOffset(self):
+        return {"groups": 0}
+
+    def latestOffset(self):
+        return {"groups": len(_groups(self.path))}
+
+    def partitions(self, start, end):
+        groups = _groups(self.path)[start["groups"] : end["groups"]]
+        return [GroupPartition(f, g) for f, g in groups]
+
+    def read(self, partition):
+        yield from _read_group(partition, self.columns)
+
+    def commit(self, end):
+        pass
+
+
+class ParquetGroupsSource(DataSource):
+    """Options: ``path`` (folder or file).  The schema must be given to the reader."""
+
+    @classmethod
+    def name(cls):
+        return "parquet_groups"
+
+    def schema(self):
+        raise ValueError("parquet_groups needs an explicit schema: spark.read.schema(...)")
+
+    def __init__(self, options):
+        super().__init__(options)
+        self.path = options["path"]
+
+    def reader(self, schema):
+        return _BatchReader(self.path, [f.name for f in schema.fields])
+
+    def streamReader(self, schema):
+        return _StreamReader(self.path, [f.name for f in schema.fields])
+
+
+def register(spark) -> None:
+    spark.dataSource.register(ParquetGroupsSource)
