@@ -21,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.operators.scan import Running, bucket_of, bucket_width, running
+from tidewater.session import written_table
 
 
 def processing_time_alerts(df: DataFrame, key: str, arrival: str, condition: Column, delay_seconds: int) -> DataFrame:
@@ -67,21 +68,21 @@ def _unroll_chains(jump: DataFrame, starts: DataFrame, keys: list[str], t: str,
 
     ``J_{k+1} = J_k o J_k``; the reachable set is expanded from the highest level
     down: ``S <- S u J_k(S)``, which after level 0 holds the first 2^(levels+1)
-    chain points.  Each level is checkpointed, so the plan stays linear in the
-    number of levels instead of doubling with each of them."""
+    chain points.  Each level is written as a table, so the plan stays linear in
+    the number of levels instead of doubling with each of them."""
     tables = [jump.select(*keys, t, F.col("nxt").alias("j"))]
     for _ in range(levels):
         cur = tables[-1]
         nxt = cur.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(t).alias("_m"), F.col("j").alias("_j2"))
         cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col("j") == F.col("_m")]
-        tables.append(cur.join(nxt, on=cond, how="left").select(*keys, t, F.col("_j2").alias("j")).checkpoint())
+        tables.append(written_table(cur.join(nxt, on=cond, how="left").select(*keys, t, F.col("_j2").alias("j")), "timer-jumps"))
     reach = starts.select(*keys, t)
     for k in range(levels, -1, -1):
         stepped = reach.join(tables[k], on=[*keys, t]).where(F.col("j").isNotNull()).select(*keys, F.col("j").alias(t))
         # the new points are odd multiples of 2^k steps along the chain, never already in it
         reach = reach.unionByName(stepped)
         if levels > 0:
-            reach = reach.checkpoint()
+            reach = written_table(reach, "timer-chain")
     return reach
 
 
@@ -113,13 +114,14 @@ def no_fall_alerts(
     starts = prev.withColumn("_start", F.col("_prev").isNull() | (F.col(value) < F.col("_prev")))
     segd = running(starts, [key], [ts, seq], [Running("_seg", "count", F.when(F.col("_start"), 1))], bucket)
 
-    seconds = segd.groupBy(key, "_seg", ts).agg(F.min(seq).alias("arm_seq"))
+    # the distinct seconds of each segment are read four times below: write them once
+    seconds = written_table(segd.groupBy(key, "_seg", ts).agg(F.min(seq).alias("arm_seq")), "timer-seconds")
     seg_info = seconds.groupBy(key, "_seg").agg(F.min(ts).alias("_t0"), F.count(F.lit(1)).alias("_n"))
     longest = seg_info.agg(F.max("_n")).first()[0] or 1
     levels = max(0, math.ceil(math.log2(longest))) if longest > 1 else 0
 
     keys = [key, "_seg"]
-    jump = _next_at_or_after(seconds.select(*keys, ts), keys, ts, delay, width)
+    jump = written_table(_next_at_or_after(seconds.select(*keys, ts), keys, ts, delay, width), "timer-next")
     chain = _unroll_chains(jump, seg_info.select(*keys, F.col("_t0").alias(ts)), keys, ts, levels)
 
     # a chain point with a successor fired; the last one fires unless the next

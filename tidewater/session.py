@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,15 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder under the checkpoint root for one job; a new run id gives a fresh one."""
     run_id = run_id or uuid.uuid4().hex
     return os.path.join(checkpoint_root(spark), "tidewater", job, run_id)
+
+
+def written_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input once (a reliable
+    RDD checkpoint runs its plan a second time to write it) and stores it columnar.
+    The folder is on shared storage, so a lost executor never loses the table."""
+    spark = df.sparkSession
+    folder = job_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
