@@ -168,8 +168,20 @@ def jump_alert_stream(stream: DataFrame, folder: str, checkpoint: str, threshold
         fresh = R.first_rows(batch, ["src_partition", "src_offset"], "seq", count="_copies").drop("_copies")
         fresh = fresh.withColumn("_obkt", (F.col("src_offset") / OFFSET_BUCKET).cast("bigint"))
         if batch_id > 0:
-            seen = spark.read.parquet(seen_dir).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(seen.select("src_partition", "_obkt", "src_offset").distinct(), on=["src_partition", "_obkt", "src_offset"], how="left_anti")
+            # one row per source partition: the offset-bucket range this batch touches,
+            # turned into a static filter that prunes the seen table's folders
+            spans = fresh.groupBy("src_partition").agg(F.min("_obkt").alias("lo"), F.max("_obkt").alias("hi")).collect()
+            if spans:
+                touched = F.lit(False)
+                for s in spans:
+                    part = F.col("src_partition").isNull() if s["src_partition"] is None else F.col("src_partition") == s["src_partition"]
+                    touched = touched | (part & F.col("_obkt").between(s["lo"], s["hi"]))
+                seen = spark.read.parquet(seen_dir).where((F.col("batch_id") < batch_id) & touched)
+                fresh = fresh.join(
+                    seen.select("src_partition", "_obkt", "src_offset").distinct(),
+                    on=["src_partition", "_obkt", "src_offset"],
+                    how="left_anti",
+                )
         fresh = fresh.cache()
         valid = parse_sensor_lines(fresh).where("ok").select("seq", "src_partition", "src_offset", "id", "ts", "vc")
         carry = None
@@ -197,7 +209,7 @@ def jump_alert_stream(stream: DataFrame, folder: str, checkpoint: str, threshold
 
         put(alerts.select("seq", "src_partition", "src_offset", "id", "ts", "vc", "prev_vc"), alerts_dir, [])
         put(snapshot, last_dir, [])
-        put(fresh.select("src_partition", "_obkt", "src_offset"), seen_dir, [])
+        put(fresh.select("src_partition", "_obkt", "src_offset"), seen_dir, ["src_partition", "_obkt"])
         fresh.unpersist()
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
