@@ -12,7 +12,8 @@ order column is cut into contiguous ranges ("buckets"), and
 4. the carry is joined back and combined with the in-bucket running value.
 
 The summary table has at most one row per (key, bucket), so it stays small next to
-the data; with no key it has one row per bucket and is broadcast.
+the data; with no key it has one row per bucket (at most ``MAX_BUCKETS``) and is
+broadcast.
 
 Only associative combinations are offered: ``sum``, ``count``, ``max``, ``min``,
 ``last`` (last non-null so far), ``prev`` (the previous row's value, nulls kept),
@@ -28,6 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+# at most this many order ranges: the summary table of a keyless scan, which is
+# broadcast, never exceeds this many rows however large the input grows
+MAX_BUCKETS = 1 << 16
 
 BUCKET = "_bucket"
 KINDS = ("sum", "count", "max", "min", "last", "prev", "first", "max_before")
@@ -47,7 +51,8 @@ class Running:
 
 
 def bucket_width(df: DataFrame, order_value: Column | str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Width of order-value ranges that hold about ``rows_per_bucket`` rows each.
+    """Width of order-value ranges that hold about ``rows_per_bucket`` rows each,
+    widened where needed so that there are at most ``MAX_BUCKETS`` ranges.
 
     One small aggregate (min, max, count) is run; with a unique order value a bucket
     can never hold more rows than its width.
@@ -57,7 +62,7 @@ def bucket_width(df: DataFrame, order_value: Column | str, rows_per_bucket: int
     if row is None or row["n"] == 0 or row["lo"] is None:
         return 1
     span = int(row["hi"]) - int(row["lo"]) + 1
-    n_buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
+    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(row["n"] / max(1, rows_per_bucket))))
     return max(1, math.ceil(span / n_buckets))
 
 
