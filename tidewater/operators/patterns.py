@@ -108,18 +108,38 @@ def pairs_within(
     return left.join(right, on=[key, "_t"]).where(after).select(key, "a_seq", "a_ts", "a_n", "b_seq", F.col("_t").alias("b_ts"), "b_n")
 
 
-def loops_until(seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq") -> DataFrame:
+def loops_until(seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq", ts: str = "ts") -> DataFrame:
     """Runs of ``min_len`` or more A rows from each start, inside segments cut at
     ``stop`` rows (stop rows belong to no segment).  Returns key, start_seq, len,
-    end_seq.  The output is every (start, end) pair of a segment, so the join on
-    (key, segment) does exactly the work the result needs."""
-    rows = seqd.where(F.col(f"is_{a}") & ~F.col(f"is_{stop}")).select(
-        key, F.col(f"n_{stop}").alias("_seg"), F.col(f"n_{a}").alias("_i"), F.col(seq).alias("_s")
+    end_seq.
+
+    Within a segment the A rows carry consecutive A counts, so every run is a range
+    of counts.  One descending scan gives each row the A count at the next stop row
+    (the segment's last A), or the key's total when no stop follows; each start is
+    then fanned out over its end counts and the end rows are found by an equi-join
+    on (key, A count), whose right side is unique.  No segment is ever gathered into
+    one task, and the work follows the output size."""
+    base = seqd.select(
+        key, F.col(ts), F.col(seq), F.col(f"is_{a}").alias("_a"), F.col(f"is_{stop}").alias("_u"), F.col(f"n_{a}").alias("_i")
     )
-    left = rows.select(key, "_seg", F.col("_i").alias("i"), F.col("_s").alias("start_seq"))
-    right = rows.select(key, "_seg", F.col("_i").alias("j"), F.col("_s").alias("end_seq"))
-    joined = left.join(right, on=[key, "_seg"]).where(F.col("j") - F.col("i") + 1 >= min_len)
-    return joined.select(key, "start_seq", (F.col("j") - F.col("i") + 1).cast("int").alias("len"), "end_seq")
+    desc = base.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
+    width = bucket_width(desc, "_nts")
+    scanned = running(
+        desc,
+        [key],
+        ["_nts", "_nseq"],
+        [Running("_close", "last", F.when(F.col("_u"), F.col("_i"))), Running("_total", "first", F.col("_i"))],
+        bucket_of("_nts", width),
+    )
+    starts = scanned.where(F.col("_a") & ~F.col("_u")).select(
+        key, F.col(seq).alias("start_seq"), F.col("_i").alias("i"), F.coalesce("_close", "_total").alias("_last")
+    )
+    fanned = starts.where(F.col("_last") - F.col("i") + 1 >= min_len).select(
+        key, "start_seq", "i", F.explode(F.sequence(F.col("i") + min_len - 1, F.col("_last"))).alias("_j")
+    )
+    ends = base.where(F.col("_a") & ~F.col("_u")).select(key, F.col("_i").alias("_j"), F.col(seq).alias("end_seq"))
+    joined = fanned.join(ends, on=[key, "_j"])
+    return joined.select(key, "start_seq", (F.col("_j") - F.col("i") + 1).cast("int").alias("len"), "end_seq")
 
 
 def adjacent_run(seqd: DataFrame, key: str, steps: list[str], seq: str = "seq") -> DataFrame:
