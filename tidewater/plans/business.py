@@ -196,11 +196,19 @@ def _pane_windows(counts: DataFrame, keys: list[str], time_slot: str, size: int,
 
 def province_click_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per province in one-hour windows sliding every 5 minutes, without the
-    blacklisted (user, ad, day) groups."""
+    blacklisted (user, ad, day) groups.
+
+    Clicks are first counted per (user, ad, day, province, 5-minute slot), so the
+    anti-join with the blacklist sees at most one row per slot of even the hottest
+    group instead of every click."""
     clicks = _t(spark, data_dir, "ad_click_log").withColumn("day", F.to_date(F.timestamp_seconds("event_time")))
-    black = click_blacklist(spark, data_dir).select("user_id", "ad_id", "day")
-    kept = clicks.join(black, on=["user_id", "ad_id", "day"], how="left_anti")
-    slots = kept.groupBy("province", F.floor(F.col("event_time") / SLIDE).alias("_slot")).agg(F.count(F.lit(1)).alias("n"))
+    group = ["user_id", "ad_id", "day"]
+    per_slot = clicks.groupBy(*group, "province", F.floor(F.col("event_time") / SLIDE).alias("_slot")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    black = click_blacklist(spark, data_dir).select(*group)
+    kept = per_slot.join(black, on=group, how="left_anti")
+    slots = kept.groupBy("province", "_slot").agg(F.sum("n").alias("n"))
     return _pane_windows(slots, ["province"], "_slot", HOUR, SLIDE, "n")
 
 
