@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.operators import patterns as P
 from tidewater.plans.readings import readings
+from tidewater.session import written_table
 from tidewater.sources.sinks import write_table
 
 WITHIN = 2
@@ -20,9 +21,17 @@ def _conditions():
     return {"a": vc < 20, "b": vc >= 30, "c": (vc >= 20) & (vc <= 29), "u": vc > 20}
 
 
-def sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequenced(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
+    """Readings numbered per sensor with condition flags and running counts.
+
+    A pattern reads this table from several branches of its plan (the rows, the
+    shifted rows, the candidates), and column pruning makes each branch's scan
+    different, so Spark recomputes the numbering per branch.  Patterns with three or
+    more branches pass ``shared`` to write it once as a table, from which each
+    branch reads only the columns it needs; with two, recomputing is cheaper."""
     r = readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    return P.sequence(r, "id", "ts", "seq", _conditions())
+    seqd = P.sequence(r, "id", "ts", "seq", _conditions())
+    return written_table(seqd, "sequenced-readings") if shared else seqd
 
 
 # Row numbers per sensor in (ts, seq) order with condition flags, for the SQL below.
@@ -114,7 +123,7 @@ SELECT x.seq AS first_seq, y.seq AS second_seq, x.id FROM an x JOIN an y ON x.id
 
 
 def low_runs_two_to_three(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = sequenced(spark, data_dir)
+    s = sequenced(spark, data_dir, shared=True)
     two = P.nth_next_of(s, "id", "a", 1)
     three = P.nth_next_of(s, "id", "a", 2)
     out = two.unionByName(three)
@@ -174,7 +183,7 @@ SELECT x.seq AS first_seq, y.seq AS second_seq, x.id FROM an x JOIN an y ON x.id
 
 
 def low_high_twice(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = P.adjacent_run(sequenced(spark, data_dir), "id", ["a", "b", "a", "b"])
+    m = P.adjacent_run(sequenced(spark, data_dir, shared=True), "id", ["a", "b", "a", "b"])
     return m.select("start_seq", "seqs", "id")
 
 
@@ -232,7 +241,7 @@ def run_timeout_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 def loop_then_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 to 2 adjacent lows, then the first later high; every match is kept."""
-    m = P.loop_then_first_later(sequenced(spark, data_dir), "id", "a", "b", 2)
+    m = P.loop_then_first_later(sequenced(spark, data_dir, shared=True), "id", "a", "b", 2)
     return m.select("seqs", "id")
 
 
@@ -246,5 +255,6 @@ SELECT [x.seq, y.seq, y.bseq] AS seqs, x.id FROM fb x JOIN fb y ON x.id = y.id A
 
 def skip_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loop-then-high matches under each after-match skip rule."""
-    m = P.loop_then_first_later(sequenced(spark, data_dir), "id", "a", "b", 2)
+    # the matches feed all four rules: write them once
+    m = written_table(P.loop_then_first_later(sequenced(spark, data_dir, shared=True), "id", "a", "b", 2), "loop-then-high-matches")
     return P.apply_skip_rules(m, "id").select("rule", "seqs", "id")
