@@ -82,4 +82,5 @@ def written_table(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     folder = job_folder(spark, label)
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    # the schema is known, so reading back needs no footer pass to infer it
+    return spark.read.schema(df.schema).parquet(folder)
