@@ -1,4 +1,4 @@
-"""Streaming jobs, each stopped half-way and restarted from its checkpoint, end with
+"""Streaming jobs, each stopped and restarted from its checkpoint after every chunk, end with
 the same rows as one batch statement over the whole table (on the copy with nulls,
 repeated rows and repeated keys, where redeliveries must not count twice)."""
 

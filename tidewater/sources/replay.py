@@ -1,11 +1,12 @@
 """Replaying a table as a file stream, in arrival order.
 
-A captured table is laid down as ``n_chunks`` files of consecutive arrival-order
-ranges, written one after another so that their modification times follow the
-order.  A file stream with ``maxFilesPerTrigger=1`` then reads one range per
-micro-batch, oldest first, and its checkpoint records which files were consumed,
-so a restarted query resumes after the last committed range.  Staging a subset of
-the chunks and the rest later reproduces a source that keeps receiving data.
+A captured table is cut into consecutive arrival-order ranges ("chunks").  Each
+chunk is appended to the stream's source folder with the table's own write
+parallelism, and the streaming query is run until it has consumed what is there
+(an ``availableNow`` trigger) before the next chunk is staged.  Every micro-batch
+therefore holds rows of one chunk only, so batches follow arrival order whatever
+the order of files inside a chunk, and every chunk after the first is read by a
+query restarted from its checkpoint, which records the files already consumed.
 """
 
 from __future__ import annotations
@@ -26,18 +27,15 @@ def chunk_bounds(df: DataFrame, order_col: str, n_chunks: int) -> list[tuple[int
     return [(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
 
-def stage_chunks(df: DataFrame, order_col: str, folder: str, bounds: list[tuple[int, int]]) -> None:
-    """Append each range as one file, in order."""
-    for lo, hi in bounds:
-        part = df.where((F.col(order_col) >= lo) & (F.col(order_col) < hi))
-        part.coalesce(1).write.mode("append").parquet(folder)
+def stage_chunk(df: DataFrame, order_col: str, folder: str, lo: int, hi: int) -> None:
+    """Append the rows with ``lo <= order_col < hi`` to the source folder."""
+    df.where((F.col(order_col) >= lo) & (F.col(order_col) < hi)).write.mode("append").parquet(folder)
 
 
-def read_replay(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of a staged folder, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+def read_replay(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming read of a staged folder, oldest file first; by default one batch
+    takes every file present, i.e. the chunk just staged."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

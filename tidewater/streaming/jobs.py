@@ -2,8 +2,8 @@
 
 Each ``*_stream`` function starts a streaming query over a stream DataFrame and
 returns it; each job function of (spark, data_dir) replays a captured table as a
-stream, runs the query in two parts from the same checkpoint (a stop and restart
-half-way), and returns what the sink holds at the end.
+stream chunk by chunk, stopping the query and restarting it from the same
+checkpoint between chunks, and returns what the sink holds at the end.
 
 Sinks are exactly-once: file sinks commit through their metadata log, and
 ``foreachBatch`` writers replace the batch's own partition (``batch_id``) with a
@@ -22,7 +22,7 @@ from tidewater.operators import running as R
 from tidewater.operators.scan import Running, running_by_seq
 from tidewater.schemas import SENSOR_LINES, SENSOR_READINGS, WORD_LINES
 from tidewater.session import job_folder
-from tidewater.sources.replay import chunk_bounds, read_replay, stage_chunks
+from tidewater.sources.replay import chunk_bounds, read_replay, stage_chunk
 from tidewater.sources.tables import read_table
 
 OFFSET_BUCKET = 1 << 16
@@ -34,17 +34,13 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def _replay_in_two_parts(spark: SparkSession, df: DataFrame, order_col: str, folder: str, n_chunks: int, start) -> None:
-    """Stage the first half of the chunks, run to completion, stage the rest, and run
-    again from the same checkpoint."""
-    bounds = chunk_bounds(df, order_col, n_chunks)
-    half = len(bounds) // 2
+def _replay_chunk_by_chunk(spark: SparkSession, df: DataFrame, order_col: str, folder: str, n_chunks: int, start) -> None:
+    """Stage one arrival-order chunk at a time and run the query over it, stopping
+    and restarting from the same checkpoint between chunks."""
     src = f"{folder}/source"
-    stage_chunks(df, order_col, src, bounds[:half])
-    if half:
+    for lo, hi in chunk_bounds(df, order_col, n_chunks):
+        stage_chunk(df, order_col, src, lo, hi)
         _run_available(start(src))
-    stage_chunks(df, order_col, src, bounds[half:])
-    _run_available(start(src))
 
 
 # --- line stream ------------------------------------------------------------------------------
@@ -63,11 +59,11 @@ def lines_stream(stream: DataFrame, out: str, checkpoint: str):
 
 
 def replayed_lines(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
-    """All lines of the captured topic, read as a stream with a restart half-way."""
+    """All lines of the captured topic, read as a stream restarted after every chunk."""
     folder = job_folder(spark, "line_stream")
     table = read_table(spark, data_dir, "sensor_lines")
     start = lambda src: lines_stream(read_replay(spark, src, SENSOR_LINES), f"{folder}/out", f"{folder}/checkpoint")
-    _replay_in_two_parts(spark, table, "seq", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
     return spark.read.parquet(f"{folder}/out")
 
 
@@ -108,7 +104,7 @@ def streamed_word_counts(spark: SparkSession, data_dir: str, n_chunks: int = 6)
     folder = job_folder(spark, "word_count_stream")
     table = read_table(spark, data_dir, "word_lines")
     start = lambda src: word_count_stream(read_replay(spark, src, WORD_LINES), f"{folder}/updates", f"{folder}/checkpoint")
-    _replay_in_two_parts(spark, table, "line_id", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "line_id", folder, n_chunks, start)
     return latest_per_key(spark.read.parquet(f"{folder}/updates"), "word").select("word", "n")
 
 
@@ -139,7 +135,7 @@ def streamed_latest_levels(spark: SparkSession, data_dir: str, n_chunks: int = 6
     folder = job_folder(spark, "latest_level")
     table = read_table(spark, data_dir, "sensor_readings")
     start = lambda src: latest_level_stream(read_replay(spark, src, SENSOR_READINGS), f"{folder}/updates", f"{folder}/checkpoint")
-    _replay_in_two_parts(spark, table, "seq", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
     return latest_per_key(spark.read.parquet(f"{folder}/updates"), "id").select("id", "ts", "vc", "seq", "n")
 
 
@@ -216,12 +212,12 @@ def jump_alert_stream(stream: DataFrame, folder: str, checkpoint: str, threshold
 
 
 def resumable_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
-    """Jump alerts of the topic job, run as a stream that is stopped half-way and
+    """Jump alerts of the topic job, run as a stream that is stopped after every chunk and
     restarted from its checkpoint."""
     folder = job_folder(spark, "jump_alerts")
     table = read_table(spark, data_dir, "sensor_lines")
     start = lambda src: jump_alert_stream(read_replay(spark, src, SENSOR_LINES), folder, f"{folder}/checkpoint")
-    _replay_in_two_parts(spark, table, "seq", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
     return spark.read.parquet(f"{folder}/alerts").select("seq", "src_partition", "src_offset", "id", "ts", "vc", "prev_vc")
 
 
@@ -278,7 +274,7 @@ def keyed_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int = 6) ->
         out = keyed_process(stream, "id", "seq", _jump_step(10), lambda k: (0,), "prev int", "seq long, id string, vc int, prev_vc int")
         return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
 
-    _replay_in_two_parts(spark, table, "seq", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
     return spark.read.parquet(f"{folder}/out")
 
 
@@ -304,7 +300,7 @@ def _token_step():
 
 def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
     """Tokens so far and last token per source, from keyed state checkpointed with
-    the stream, restarted half-way."""
+    the stream, restarted after every chunk."""
     folder = job_folder(spark, "token_list")
     table = read_table(spark, data_dir, "word_lines")
 
@@ -316,7 +312,7 @@ def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int = 6)
         )
         return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
 
-    _replay_in_two_parts(spark, table, "line_id", folder, n_chunks, start)
+    _replay_chunk_by_chunk(spark, table, "line_id", folder, n_chunks, start)
     return spark.read.parquet(f"{folder}/out")
 
 
