@@ -85,3 +85,29 @@ def test_not_followed_by_uses_next(spark):
     s = P.sequence(df, "k", "ts", "seq", {"a": F.col("cls") == "A", "b": F.col("cls") == "B", "c": F.col("cls") == "C"}, width=2)
     p = P.next_row_pairs(s, "k", "a", "c")
     assert pairs(p.where("nxt_is_c"), "a_seq", "nxt_seq") == [(1, 2)]
+
+
+def _loops_by_hand(rows, min_len):
+    out = []
+    for key in {r[1] for r in rows}:
+        seg = []
+        for seq, _, ts, vc in sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0])):
+            if vc is not None and vc > 20:
+                seg = []
+            elif vc is not None and vc < 20:
+                seg.append(seq)
+                for i in range(len(seg) - min_len + 1):
+                    out.append((key, seg[i], len(seg) - i, seq))
+    return sorted(out)
+
+
+def test_loops_across_many_ranges_match_a_sequential_walk(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(i, f"k{rnd.randint(0, 2)}", rnd.randint(0, 40), rnd.choice([None, 5, 10, 19, 20, 25])) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    seqd = P.sequence(df, "id", "ts", "seq", {"a": F.col("vc") < 20, "u": F.col("vc") > 20}, width=3)
+    for min_len, width in [(2, 3), (1, 7), (3, None)]:
+        got = sorted((r["id"], r["start_seq"], r["len"], r["end_seq"]) for r in P.loops_until(seqd, "id", "a", "u", min_len, width=width).collect())
+        assert got == _loops_by_hand(rows, min_len)

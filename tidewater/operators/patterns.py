@@ -108,7 +108,9 @@ def pairs_within(
     return left.join(right, on=[key, "_t"]).where(after).select(key, "a_seq", "a_ts", "a_n", "b_seq", F.col("_t").alias("b_ts"), "b_n")
 
 
-def loops_until(seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq", ts: str = "ts") -> DataFrame:
+def loops_until(
+    seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq", ts: str = "ts", width: int | None = None
+) -> DataFrame:
     """Runs of ``min_len`` or more A rows from each start, inside segments cut at
     ``stop`` rows (stop rows belong to no segment).  Returns key, start_seq, len,
     end_seq.
@@ -123,7 +125,7 @@ def loops_until(seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2,
         key, F.col(ts), F.col(seq), F.col(f"is_{a}").alias("_a"), F.col(f"is_{stop}").alias("_u"), F.col(f"n_{a}").alias("_i")
     )
     desc = base.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
-    width = bucket_width(desc, "_nts")
+    width = width or bucket_width(desc, "_nts")
     scanned = running(
         desc,
         [key],
