@@ -5,3 +5,10 @@ and works on whole texts.  The column-only operators stay in SQL expressions; th
 others hand Arrow batches to numpy (:mod:`.textbytes`) while Spark splits, shuffles
 and joins the work.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# ship these functions to Python workers by value, wherever they run
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.textbytes import LOWER, PUNCTUATION, Words, buffer_of, covered, distinct, ranges, rolling, words_of
@@ -79,6 +79,7 @@ def find_benchmark_passages(
     window: int = WINDOW_WORDS,
     shingle: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Mark the words of each document that stand in a benchmark item's window.
 
@@ -92,11 +93,13 @@ def find_benchmark_passages(
     Words are runs of ASCII letters (A-Z lower-cased), digits and non-ASCII characters.
     Items are sent to every task in blocks of ``block_bytes`` of text, so any number of
     them fits.  Returns one row per document: ``doc_id``, ``n_words``, ``hits`` (word
-    spans [start, end)) and ``items`` (ids of the items found, as sorted strings).  Null
+    spans [start, end)), ``items`` (ids of the items found, as sorted strings) and
+    ``extra`` (any column that the caller needs along with them).  Null
     and empty documents or items have no words and match nothing; repeated items count
     once; items without an id mark words but aren't listed.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    extra = extra if extra is not None else F.lit(None).cast("int")
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), extra.alias("extra"))
     items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
@@ -107,8 +110,8 @@ def find_benchmark_passages(
         index = Windows(rows, window, shingle)
         # with more blocks to come, this one's index leaves the executors before the next
         found = written_table(found, "benchmark_passages") if block else found
-        found = _mark(found, index, _rarest(docs, index), rows["item_id"].to_pylist())
-    return found.drop("text")
+        found = _mark(found, index, _rarest(docs, index), rows["item_id"].to_pylist(), last=block == blocks - 1)
+    return found
 
 
 def _rarest(docs: DataFrame, index: Windows) -> np.ndarray:
@@ -133,7 +136,7 @@ def _rarest(docs: DataFrame, index: Windows) -> np.ndarray:
     return by[np.append(True, index.holder[by][1:] != index.holder[by][:-1])[: len(by)]]
 
 
-def _mark(found: DataFrame, index: Windows, rarest: np.ndarray, ids: list[str | None]) -> DataFrame:
+def _mark(found: DataFrame, index: Windows, rarest: np.ndarray, ids: list[str | None], last: bool) -> DataFrame:
     """Add the hits and items of one block of the benchmark."""
     rarest = rarest[np.argsort(index.shingle[rarest], kind="stable")]
     anchors = distinct(index.shingle[rarest])
@@ -173,9 +176,11 @@ def _mark(found: DataFrame, index: Windows, rarest: np.ndarray, ids: list[str |
                 hits[r] = [{"start": a, "end": b} for a, b in _joined(old + new)]
                 items[r] = sorted({*items[r], *named.get(int(r), ())})
             columns = {"n_words": pa.array(np.diff(words.first), pa.int64()), "hits": pa.array(hits, batch["hits"].type), "items": pa.array(items, batch["items"].type)}
-            yield pa.RecordBatch.from_arrays([columns.get(name, batch[name]) for name in batch.schema.names], batch.schema.names)
+            yield pa.RecordBatch.from_arrays([columns[name] if name in columns else batch[name] for name in kept], kept)
 
-    return found.mapInArrow(scan, found.schema)
+    schema = found.drop("text").schema if last else found.schema
+    kept = schema.names
+    return found.mapInArrow(scan, schema)
 
 
 def _spans(flags: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

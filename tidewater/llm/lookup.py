@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 8 << 20
 MESSAGE = "chunk long, part long, payload binary"
@@ -91,7 +92,7 @@ def answer_from(messages: DataFrame, table: DataFrame, respond: Callable[[list[b
     return messages.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(apply, MESSAGE)
 
 
-def conclude(chunks: DataFrame, replies: DataFrame, result: Callable[[pa.Table, dict[int, bytes]], pa.Table], schema: str) -> DataFrame:
+def conclude(chunks: DataFrame, replies: DataFrame, result: Callable[[pa.Table, dict[int, bytes]], pa.Table], schema: str | StructType) -> DataFrame:
     """Rows that each chunk's documents and replies lead to."""
 
     def apply(docs: pa.Table, got: pa.Table) -> pa.Table:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.llm.lookup import CHUNK_BYTES, answer, ask, conclude, in_chunks, split_by_range
 from tidewater.llm.textbytes import SPACE, Words, buffer_of, covered, distinct, gather, ranges, rolling, words_of
@@ -27,6 +28,7 @@ def remove_repeated_passages(
     window: int = WINDOW_WORDS,
     chunk_bytes: int = CHUNK_BYTES,
     extra: Column | None = None,
+    layout: bool = False,
 ) -> DataFrame:
     """Cut every word that a repeated run of ``window`` words covers.
 
@@ -39,7 +41,9 @@ def remove_repeated_passages(
 
     Words are runs of non-space characters.  Returns one row per input row: ``doc_id``,
     ``n_words``, ``removed`` (word spans [start, end)), ``n_removed``, ``kept_text``
-    (the other words joined by one space) and ``extra``.  Null and empty texts have no
+    (the other words joined by one space or, with ``layout``, the text as it stands but
+    for the removed words and the space after each) and ``extra`` (any column that the
+    caller needs along with them).  Null and empty texts have no
     words; texts shorter than a window stay whole; repeated rows are copies of one
     another.  Windows are compared by 63-bit fingerprints.
     """
@@ -104,7 +108,7 @@ def remove_repeated_passages(
         return [np.packbits(x).tobytes() for x in np.split(twice, cuts)]
 
     def cut(docs: pa.Table, replies: dict[int, bytes]) -> pa.Table:
-        data, _, words = _words(docs)
+        data, offsets, words = _words(docs)
         n = max(0, len(words.key) - window + 1)
         gone = np.zeros(len(words.key), bool)
         near = np.flatnonzero(np.unpackbits(np.frombuffer(replies.get(MEMO, b""), np.uint8), count=n)) if n else np.zeros(0, int)
@@ -120,6 +124,14 @@ def remove_repeated_passages(
             a, b = words.first[row], words.first[row + 1]
             start, end = ranges(gone[a:b])
             spans.append([{"start": int(s), "end": int(e)} for s, e in zip(start, end)])
+            if layout:
+                # a removed word goes with all up to the next word
+                stay = np.ones(offsets[row + 1] - offsets[row], bool)
+                for s, e in zip(start, end):
+                    until = words.start[a + e] if a + e < b else offsets[row + 1]
+                    stay[words.start[a + s] - offsets[row] : until - offsets[row]] = False
+                texts.append(data[offsets[row] : offsets[row + 1]][stay].tobytes().decode("utf-8", "replace"))
+                continue
             keep = a + np.flatnonzero(~gone[a:b])
             # each word with the byte after it, which becomes the space between words
             size = words.end[keep] - words.start[keep] + 1
@@ -142,9 +154,8 @@ def remove_repeated_passages(
 
     hits = answer(ask(chunks, index_and_probe), match_blocks)
     replies = answer(ask(chunks, candidates, hits), repeated)
-    kind = chunks.schema["extra"].dataType.simpleString()
-    schema = f"doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string, extra {kind}"
-    return conclude(chunks, replies, cut, schema)
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, removed array<struct<start:long,end:long>>, kept_text string")
+    return conclude(chunks, replies, cut, schema.add("extra", chunks.schema["extra"].dataType))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

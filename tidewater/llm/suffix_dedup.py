@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +157,7 @@ def remove_known_strings(
             often[a:b] = np.unpackbits(np.frombuffer(replies[part], np.uint8), count=b - a)
         kept = np.flatnonzero(often[place])
         row, first, count, least, content = (x[kept] for x in (row, first, count, least, content))
-        ids = docs["doc_id"].to_numpy()
-        ids = np.where(docs["doc_id"].is_null().to_numpy(), NO_ID, np.nan_to_num(ids)).astype(np.int64) if docs["doc_id"].null_count else ids.astype(np.int64)
+        ids = pc.fill_null(docs["doc_id"], NO_ID).to_numpy()
         # equal segments have equal anchors; rows are in order of id, so the first has the smallest
         by = np.lexsort((np.arange(len(least)), content, least))
         fresh = np.append(True, content[by][1:] != content[by][:-1])[: len(by)]

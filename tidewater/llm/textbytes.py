@@ -23,20 +23,17 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 4096
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20240506).integers(1, 1 << 63, 256, dtype=np.uint64)
 
-_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
-
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n."""
-    if len(_powers[base]) < n:
-        steps = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base][:n]
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,7 +83,8 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES):
     row, n = 0, len(offsets) - 1
     while row < n:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
-        yield row, min(end, n)
+        end = min(end, n, row + BLOCK_ROWS)
+        yield row, end
         row = end
 
 
