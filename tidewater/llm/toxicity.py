@@ -107,10 +107,8 @@ def fit_grades(row: np.ndarray, key: np.ndarray, grade: np.ndarray) -> OrdinalMo
     don't add up to toxic ones; a second one gives the words left their full weight."""
     top, n = max(1, int(grade.max())), len(grade)
     share = np.array([(grade > k).mean() for k in range(top)]).clip(0.5 / (n + 1), 1 - 0.5 / (n + 1))
-    words, place, texts = np.unique(key, return_inverse=True, return_counts=True)
-    # words that stand apart from the grades by more than chance explains
-    apart = np.bincount(place, (grade > 0)[row] - (grade > 0).mean(), len(words)) / np.sqrt(texts * share[0] * (1 - share[0]))
-    kept, thresholds, weights = (texts >= LEAST_TEXTS) & (np.abs(apart) > APART), np.log((1 - share) / share), np.zeros(0)
+    words, place = np.unique(key, return_inverse=True)
+    kept, thresholds, weights = np.ones(len(words), bool), np.log((1 - share) / share), np.zeros(0)
     for sparsity in (SPARSITY, SPARSITY / 50):
         inside = kept[place]
         words, place, row = words[kept], (np.cumsum(kept) - 1)[place[inside]], row[inside]
@@ -119,6 +117,25 @@ def fit_grades(row: np.ndarray, key: np.ndarray, grade: np.ndarray) -> OrdinalMo
     return OrdinalModel(words, weights, thresholds)
 
 
+def telling_parts(sample: DataFrame) -> np.ndarray:
+    """Word parts that stand apart from the grades of (label, text) by more than chance explains."""
+
+    def count(batches):
+        for batch in batches:
+            row, key = word_sets(batch["text"])
+            parts, place, texts = np.unique(key, return_inverse=True, return_counts=True)
+            bad = np.bincount(place, (batch["label"].to_numpy() > 0)[row], len(parts)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), pa.array(texts), pa.array(bad)], ["part", "texts", "bad"])
+
+    texts, bad = sample.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    if not 0 < bad < texts:
+        return np.zeros(0, np.uint64)
+    expected, spread = F.col("texts") * (bad / texts), F.sqrt(F.col("texts") * (bad / texts * (1 - bad / texts)))
+    parts = sample.mapInArrow(count, "part long, texts long, bad long").groupBy("part").agg(F.sum("texts").alias("texts"), F.sum("bad").alias("bad"))
+    found = parts.where((F.col("texts") >= LEAST_TEXTS) & (F.abs(F.col("bad") - expected) > APART * spread)).select("part").toArrow()
+    return np.sort(found["part"].to_numpy().view(np.uint64))
+
+
 def severity_grades(row: np.ndarray, key: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Grades 0 to 2 from yes-or-no labels.
 
@@ -149,11 +166,15 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     chosen = labels.select(doc_id, F.col(grade or toxic).cast("long").alias("label")).where("label >= 0")
     sample = texts_of(docs, drawn(chosen, doc_id, sample_rows), doc_id, text)
 
+    known = telling_parts(sample)
+
     def list_words(batches):
         for batch in batches:
             row, key = word_sets(batch["text"])
-            cuts = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.ListArray.from_arrays(cuts, pa.array(key.view(np.int64)))], ["label", "words"])
+            place = np.minimum(np.searchsorted(known, key), max(0, len(known) - 1))
+            own = known[place] == key if len(known) else np.zeros(len(key), bool)
+            cuts = pa.array(np.searchsorted(row[own], np.arange(batch.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.ListArray.from_arrays(cuts, pa.array(key[own].view(np.int64)))], ["label", "words"])
 
     rows = sample.mapInArrow(list_words, "label long, words array<long>").toArrow().combine_chunks()
     label, words = rows["label"].to_numpy(), rows["words"].combine_chunks()
