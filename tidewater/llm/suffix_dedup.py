@@ -15,6 +15,8 @@ from tidewater.sources.tables import read_table
 STRING_BYTES = 50
 ANCHOR_BYTES = 20
 SHALLOW_BYTES = 16
+#: sorting takes many times the memory of the strings
+PARTS_PER_CHUNK = 6
 MEMO = -1
 NO_ID = np.iinfo(np.int64).max
 
@@ -130,7 +132,7 @@ def remove_known_strings(
     document; null ids come after all others and are one document too.
     """
     chunks, parts = in_chunks(docs, doc_id, text, chunk_bytes)
-    anchor = min(anchor, size)
+    anchor, parts = min(anchor, size), PARTS_PER_CHUNK * parts
 
     def segments(docs: pa.Table):
         data, offsets = buffer_of(docs["text"])
