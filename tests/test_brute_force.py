@@ -55,14 +55,14 @@ def _json_by_hand(row) -> tuple:
         return v if isinstance(v, dict) else None
 
     value, key = obj(row.value), obj(row.key)
+    key_id = key.get("id") if key is not None and isinstance(key.get("id"), str) else None
     if value is None:
-        return (row.record_id, row.src_partition, row.src_offset, None, None, None, None, False)
+        return (row.record_id, row.src_partition, row.src_offset, key_id, None, None, None, False)
     vc = value.get("vc")
     vc = vc if isinstance(vc, int) and not isinstance(vc, bool) else None
     ts = value.get("ts")
     ts = ts if isinstance(ts, int) and not isinstance(ts, bool) else None
     ident = value.get("id") if isinstance(value.get("id"), str) else None
-    key_id = key.get("id") if key is not None and isinstance(key.get("id"), str) else None
     return (row.record_id, row.src_partition, row.src_offset, key_id, ident, ts, vc, True)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import is_json_object, json_field_text, typed_fields
+from tidewater.functions.json import is_json_object, json_field_text, json_string, typed_fields
 from tidewater.functions.parsing import parse_sensor_lines
 from tidewater.functions.text import tokens
 from tidewater.plans.words import running_word_counts
 
-WORDS = ["hello world", "spark hello", "hello spark", "hello hello hello", "spark spark"]
+WORDS = ["tide river", "river stone", "tide tide river", "stone", "moss stone moss"]
 
 
 def test_tokens_keep_inner_empties_and_drop_trailing(spark):
@@ -21,7 +21,7 @@ def test_tokens_keep_inner_empties_and_drop_trailing(spark):
 
 def test_strict_parsing_rejects_spaces_and_short_lines(spark):
     df = spark.createDataFrame(
-        [(1, "a,1,2,9"), (2, "a,1"), (3, "a,x,2"), (4, "a, 1,2"), (5, None), (6, "   "), (7, "a,+5,-3"), (8, "a,1,99999999999")],
+        [(1, "a,1,2,9"), (2, "a,1"), (3, "a,x,2"), (4, "a, 1,2"), (5, None), (6, "   "), (7, "a,+5,-3"), (8, "a,1,99999999999"), (9, "a,1,2\r"), (10, "a,1\r,2")],
         "seq long, line string",
     )
     out = {r["seq"]: (r["id"], r["ts"], r["vc"], r["reason"]) for r in parse_sensor_lines(df).collect()}
@@ -29,13 +29,13 @@ def test_strict_parsing_rejects_spaces_and_short_lines(spark):
     assert out[2][3] == "fields" and out[3][3] == "ts" and out[4][3] == "ts"
     assert out[5][3] == "null" and out[6][3] == "blank"
     assert out[7] == ("a", 5, -3, None)
-    assert out[8][3] == "vc"
+    assert out[8][3] == out[9][3] == "vc" and out[10][3] == "ts"
 
 
 def test_word_count_trace(spark):
     df = spark.createDataFrame(list(enumerate(WORDS, start=1)), "line_id long, text string")
     out = running_word_counts(df, width=1).orderBy("line_id", "pos").collect()
-    assert [r["n"] for r in out] == [1, 1, 1, 2, 3, 2, 4, 5, 6, 3, 4]
+    assert [r["n"] for r in out] == [1, 1, 2, 1, 2, 3, 3, 2, 1, 3, 2]
 
 
 def test_json_fields(spark):
@@ -46,8 +46,16 @@ def test_json_fields(spark):
         (3, '{"id": "s_3", "ts": 1000, "vc": 5, "extra": {"a'),
         (4, "[1, 2]"),
         (5, None),
+        (6, '{"vc": 1} junk'),
+        (7, '{"vc": 1}{"vc": 2}'),
+        (8, "{'vc': 1}"),
     ]
     df = spark.createDataFrame(rows, "rid int, value string")
     v = typed_fields(F.col("value"), "id string, ts bigint, vc int")
     out = df.select("rid", is_json_object(F.col("value")).alias("ok"), json_field_text(F.col("value"), "vc").alias("t"), v["vc"].alias("vc")).orderBy("rid").collect()
-    assert [tuple(r) for r in out] == [(1, True, "5", 5), (2, True, "12", None), (3, False, None, None), (4, False, None, None), (5, False, None, None)]
+    assert [tuple(r) for r in out] == [(1, True, "5", 5), (2, True, "12", None), (3, False, None, None), (4, False, None, None), *[(i, False, None, None) for i in (5, 6, 7, 8)]]
+
+
+def test_json_string_fields_only(spark):
+    df = spark.createDataFrame([(1, '{"id": "a"}'), (2, '{"id": 5}'), (3, '{"id": {"b": 1}}'), (4, '{"id": null}'), (5, "{}"), (6, None)], "rid int, value string")
+    assert {r.rid: r.got for r in df.select("rid", json_string(F.col("value"), "id").alias("got")).collect()} == {1: "a", **dict.fromkeys(range(2, 7))}

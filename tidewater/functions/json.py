@@ -6,9 +6,18 @@ from pyspark.sql import Column, functions as F
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one complete JSON object, false otherwise
-    (null, empty, truncated, arrays and scalars included)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object and nothing else, false otherwise
+    (null, empty, truncated, single-quoted, arrays and scalars included)."""
+    # a parser stops after the first value; as the first of two items it must end where it should
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    first, second = F.try_variant_get(items, "$[0]", "variant"), F.try_variant_get(items, "$[1]", "string")
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & (second == "end"), F.lit(False))
+
+
+def json_string(text: Column, field: str) -> Column:
+    """Top-level ``field`` of a JSON object if it is a string, else null."""
+    value = F.try_variant_get(F.try_parse_json(F.when(is_json_object(text), text)), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def json_field_text(text: Column, field: str) -> Column:

@@ -42,7 +42,7 @@ def level_and_sensor_number(spark: SparkSession, data_dir: str) -> DataFrame:
     sensor number (the ASCII digits after the id's last ``_``, if they fit bigint)."""
     r = readings(spark, data_dir)
     suffix = F.substring_index("id", "_", -1)
-    number = F.when(F.col("id").contains("_") & suffix.rlike("^[0-9]+$"), suffix.try_cast("bigint"))
+    number = F.when(F.col("id").contains("_") & suffix.rlike(r"^[0-9]+\z"), suffix.try_cast("bigint"))
     items = F.array(
         F.struct(F.lit(0).alias("slot"), F.when(F.col("vc") % 2 == 0, F.col("vc").cast("bigint")).alias("value")),
         F.struct(F.lit(1).alias("slot"), number.alias("value")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.functions.json import is_json_object, json_field_text, typed_fields
+from tidewater.functions.json import is_json_object, json_field_text, json_string, typed_fields
 from tidewater.sources.tables import read_table
 
 
@@ -22,14 +22,14 @@ def ingest_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     stay with ``parsed = false`` so they can be quarantined."""
     j = sensor_json(spark, data_dir)
     v = typed_fields(F.col("value"), "id string, ts bigint, vc int")
-    key_id = json_field_text(F.col("key"), "id")
+    key_id = json_string(F.col("key"), "id")
     parsed = is_json_object(F.col("value"))
     return j.select(
         "record_id",
         "src_partition",
         "src_offset",
-        F.when(parsed, key_id).alias("key_id"),
-        v["id"].alias("id"),
+        key_id.alias("key_id"),
+        json_string(F.col("value"), "id").alias("id"),
         v["ts"].alias("ts_ms"),
         v["vc"].alias("vc"),
         parsed.alias("parsed"),
@@ -42,7 +42,7 @@ def json_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     j = sensor_json(spark, data_dir).where(F.col("value").isNotNull())
     v = typed_fields(F.col("value"), "id string, ts bigint, vc int")
     return j.select(
-        "record_id", v["id"].alias("id"), v["ts"].alias("ts"), v["vc"].alias("vc"), (~is_json_object(F.col("value"))).alias("corrupt")
+        "record_id", json_string(F.col("value"), "id").alias("id"), v["ts"].alias("ts"), v["vc"].alias("vc"), (~is_json_object(F.col("value"))).alias("corrupt")
     )
 
 
