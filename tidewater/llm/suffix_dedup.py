@@ -175,23 +175,40 @@ def remove_known_strings(
             yield part, b"".join([np.int64(b - a).tobytes(), ids[row[own]].tobytes(), lengths.astype(np.uint32).tobytes(), gather(data, first[own], lengths).tobytes()])
 
     def known(payloads: list[bytes]) -> list[bytes]:
-        ids, lengths, texts = [], [], []
+        ids, lengths, texts, contents = [], [], [], []
         for p in payloads:
             n = int(np.frombuffer(p, np.int64, 1)[0])
             ids.append(np.frombuffer(p, np.int64, n, 8))
             lengths.append(np.frombuffer(p, np.uint32, n, 8 + 8 * n).astype(np.int64))
             texts.append(np.frombuffer(p, np.uint8, -1, 8 + 12 * n))
-        length, text = np.concatenate(lengths), np.concatenate(texts)
-        count = length - size + 1
-        starts = np.repeat(np.cumsum(length) - length - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
-        owner = np.repeat(np.concatenate(ids), count)
+            ends = np.cumsum(lengths[-1])
+            contents.append(between(sums(BYTE_VALUES[texts[-1]]), ends - lengths[-1], ends))
+        owner, length, content = (np.concatenate(x) for x in (ids, lengths, contents))
+        # of equal segments only the smallest document's is sorted; the others' strings are all known
+        by = np.lexsort((owner, content))
+        fresh = np.append(True, content[by][1:] != content[by][:-1])
+        one = by[fresh]
+        member = np.empty(len(by), np.int64)
+        member[by] = np.cumsum(fresh) - 1
+        text = gather(np.concatenate(texts), (np.cumsum(length) - length)[one], length[one])
+        count = length[one] - size + 1
+        first = np.cumsum(count) - count
+        starts = np.repeat(np.cumsum(length[one]) - length[one] - first, count) + np.arange(int(count.sum()))
+        owners = np.repeat(owner[one], count)
         order, group = equal_suffixes(text, starts, size)
         heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        least = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.append(heads, len(order))))
+        least = np.repeat(np.minimum.reduceat(owners[order], heads), np.diff(np.append(heads, len(order))))
         old = np.empty(len(order), bool)
-        old[order] = least < owner[order]
-        cuts = np.cumsum([int((x - size + 1).sum()) for x in lengths])[:-1]
-        return [np.int64(len(x)).tobytes() + np.packbits(x).tobytes() for x in np.split(old, cuts)]
+        old[order] = least < owners[order]
+        out, at = [], 0
+        for sent in ids:
+            own = member[at : at + len(sent)]
+            n = count[own]
+            place = np.repeat(first[own] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+            flags = old[place] | np.repeat(sent > owner[one][own], n)
+            out.append(np.int64(len(flags)).tobytes() + np.packbits(flags).tobytes())
+            at += len(sent)
+        return out
 
     def cut(docs: pa.Table, replies: dict[int, bytes]) -> pa.Table:
         data, offsets = buffer_of(docs["text"])
