@@ -37,5 +37,20 @@ def test_lines(spark):
     assert {r.doc_id: (r.clean_text, r.kept) for r in got} == {k: v[1:] for k, v in cases.items()}
 
 
+def test_closing_marks(spark):
+    prose = [f"Morning {i} was cold, so {i * i} of them stayed in until {i + 3}." for i in range(6)]
+    entries = [f"{a} {b}" for a in ("Garden", "Kitchen", "Office") for b in ("chairs", "tables", "lamps", "shelves")]
+    cases = {
+        1: ("\r\n".join(prose) + "\r\n", "\r\n".join(prose) + "\r", True),
+        2: ("\t\n".join(prose) + "\u00a0", "\t\n".join(prose) + "\u00a0", True),
+        3: ("\n".join(entries), "", False),
+        4: ("\n".join([*prose[:2], *(f"{e} for every room of the house" for e in entries)]), "\n".join(prose[:2]), False),
+        5: ("\n".join([*prose, "Garden chairs", prose[0]]), "\n".join([*prose, prose[0]]), True),
+        6: ("\n".join(["„Bleib noch ein wenig hier“", "「もう少しここにいて」", "Garden chairs"] + prose), "\n".join(["„Bleib noch ein wenig hier“", "「もう少しここにいて」"] + prose), True),
+    }
+    got = clean_lines(spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.clean_text, r.kept) for r in got} == {k: v[1:] for k, v in cases.items()}
+
+
 def test_empty_table(odd_docs):
     assert clean_lines(odd_docs.limit(0)).collect() == []

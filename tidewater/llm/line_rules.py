@@ -19,9 +19,8 @@ LINE_RULES = {
     "symbols": r"(?:[#*$%&<>{}\\^~=_]{2,}[^#*$%&<>{}\\^~=_]{0,40}){4}",
     "shouting": r"(?:!{2,}[^!]{0,60}){3}|(?:\b\p{Lu}{2,}[^\p{L}]{1,4}){8}",
 }
-#: A line of several words that ends otherwise is not prose.
-CLOSING = r"[.!?…。！？:;,\"'”’»)\]]"
-MOST_UNFINISHED = 0.9
+#: A line that ends otherwise, white space aside, is not prose.
+CLOSING = r"[.!?…:;,\"'”’»“‘«›)\]。！？：；，、」』）】؟۔،।॥։።](?U:\s)*\z"
 
 
 def repeated_window_words(words: Column, windows: Column, size: int) -> Column:
@@ -44,8 +43,8 @@ def clean_lines(
 ) -> DataFrame:
     """Drop lines that aren't prose and judge each document by what is left.
 
-    Every line is held against :data:`LINE_RULES`; lines that fail are removed.  Lines
-    that only lack a closing mark fail where nearly all lines do (menus and lists).  A
+    Every line is held against :data:`LINE_RULES` and must end in a closing mark
+    (:data:`CLOSING`); lines that fail are removed, as headings and menu entries are.  A
     document that loses more than ``most_lost`` of its characters is rejected, as are
     those of fewer than ``min_words`` words or with more than ``most_repeated_percent``
     of their words in runs of ``window`` words that occur twice.
@@ -64,12 +63,8 @@ def clean_lines(
     placed = F.array_sort(F.transform("keys", lambda x, i: F.struct(x.alias("key"), i.alias("place"))))
     rows = rows.withColumn("windows", F.when(repeats, placed)).drop("keys")
 
-    fails = lambda line: line.rlike("|".join(f"(?:{r})" for r in LINE_RULES.values()))
-    rows = rows.withColumn("good", F.filter("lines", lambda line: ~fails(line)))
-    several = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) > 2
-    open_ended = F.filter("good", lambda line: several(line) & ~F.right(F.rtrim(line), F.lit(1)).rlike(CLOSING))
-    listed = (F.size("good") > 3) & (F.size(open_ended) >= F.size("good") * MOST_UNFINISHED)
-    rows = rows.withColumn("clean_text", F.array_join(F.when(listed, F.array_except("good", open_ended)).otherwise(F.col("good")), "\n"))
+    fails = lambda line: line.rlike("|".join(f"(?:{r})" for r in LINE_RULES.values())) | ~line.rlike(CLOSING)
+    rows = rows.withColumn("clean_text", F.array_join(F.filter("lines", lambda line: ~fails(line)), "\n"))
     chars = F.length(F.array_join("lines", "\n"))
     rows = rows.select(
         "doc_id",
