@@ -19,6 +19,7 @@ CASES = [
     "Licensed under CC BY-NC 4.0",
     "SPDX-License-Identifier: BSD-3-Clause",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "a\u2028b mit license \u2029 apache license a\u0085 b general public license",
 ]
 
 

@@ -138,7 +138,7 @@ def _spaces(text: Column) -> Column:
 
 def _places(words: Column, pattern: Column) -> Column:
     """(start, end, found) in words of every match, from text with a space around each word."""
-    whole = F.concat(F.lit(r"\G(.*? )("), pattern, F.lit(")(?= )"))
+    whole = F.concat(F.lit(r"(?s)\G(.*? )("), pattern, F.lit(")(?= )"))
     pairs = F.arrays_zip(F.regexp_extract_all(words, whole, F.lit(1)).alias("gap"), F.regexp_extract_all(words, whole, F.lit(2)).alias("found"))
     empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
