@@ -1,6 +1,6 @@
 import re
 
-from tidewater.llm.licenses import PHRASES, document_licenses, find_licenses, rules
+from tidewater.llm.licenses import NAMES, PHRASES, TEXTS, document_licenses, find_licenses, rules
 
 
 def expected(text):
@@ -34,10 +34,39 @@ def test_phrases_and_labels(spark, odd_docs):
     assert [n[0] for n in notices[7]] == ["bsd-3-clause"] and [n[:2] for n in notices[8]] == [("mit", 2)]
 
 
-def test_every_rule_has_its_keyword():
+def examples(pattern):
+    """For each alternative of a regex, a text that it matches."""
+    while group := re.search(r"\((?:\?:)?([^()]*)\)(\?|\{0[^}]*\})?(?:\{[^}]*\})?", pattern):
+        choice = "" if group[2] else group[1].split("|")[0]
+        pattern = pattern[: group.start()] + choice + pattern[group.end() :]
+    return re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace(r"\S+", "x"))).split("|")
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {texts[r.doc_id]: {n.label for n in r.notices} for r in find_licenses(docs).collect()}
+
+
+def test_every_rule_has_its_keyword(spark):
     found = rules()
     assert len(found) > 200 and all(re.compile(pattern) for *_, pattern in found)
-    assert all(keyword in pattern for _, _, keyword, pattern in found)
+    assert all(len(keyword) > 2 and keyword in pattern for *_, keywords, pattern in found for keyword in keywords)
+    wanted = [(label, text) for table in (TEXTS, NAMES) for label, pattern in table.items() for text in examples(pattern)]
+    got = labels(spark, [text for _, text in wanted])
+    assert [(label, text, got[text]) for label, text in wanted if label not in got[text]] == []
+
+
+def test_notices_without_the_word_license(spark):
+    wanted = {
+        "Released under Apache 2.0": "apache-2.0",
+        "Distributed under MPL 2.0": "mpl-2.0",
+        "CDDL 1.0": "cddl",
+        "EUPL 1.2": "eupl",
+        "WTFPL": "wtfpl",
+        "It is in the public\ndomain": "public-domain",
+        "a public-domain dedication": "public-domain",
+    }
+    assert labels(spark, list(wanted)) == {text: {label} for text, label in wanted.items()}
 
 
 def test_labels_of_a_table(spark, tmp_path, odd_docs):

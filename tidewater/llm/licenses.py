@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,35 +103,38 @@ TEXTS = {
     "zlib": r"altered source versions must be plainly marked as such",
 }
 
-#: A text without any of these words has no license notice.
-KEYWORDS = ["licen", "gpl", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0", "permission", "redistribut", "copyright", "to the extent possible", "altered source", "font software"]
+#: Parts that many signatures share; looking for one of these is looking for all of them.
+ROOTS = ["licen", "gpl", "creative commons", "cc by", "public domain", "permission", "redistribut"]
 _GRANT = r"(?:(?:licensed|released|distributed|available|published|provided|covered) (?:to you )?(?:under|by)|subject to|under the terms of)(?: the)?(?: terms of)?(?: the)? "
 _TAG = r"(?:spdx license identifier|license|licence) "
 #: how sure a rule of each priority is: a bare name, a grant or tag, the license's own text
 CERTAINTY = [0.5, 0.9, 1.0]
 
 
-def rules() -> list[tuple[str, int, str, str]]:
-    """(label, priority, keyword, regex) of every signature, in order.
+def rules() -> list[tuple[str, int, list[str], str]]:
+    """(label, priority, keywords, regex) of every signature, in order.
 
-    Each name gives three: the name alone, a grant under it and a tag with it.  The
-    keyword is the longest word that every match has, or empty."""
-    found = [(label, 2, _keyword(text), text) for label, text in TEXTS.items()]
+    Each name gives three: the name alone, a grant under it and a tag with it.  Every
+    match has one of the keywords."""
+    found = [(label, 2, needed(text), text) for label, text in TEXTS.items()]
     for prefix, priority in ((_GRANT, 1), (_TAG, 1), ("", 0)):
-        found += [(label, priority, _keyword(name), f"{prefix}(?:{name})") for label, name in NAMES.items()]
+        found += [(label, priority, needed(name), f"{prefix}(?:{name})") for label, name in NAMES.items()]
     return found
 
 
-def _keyword(pattern: str) -> str:
-    """The longest run of plain letters outside groups; alternatives share none."""
-    depth, plain = 0, []
-    for i, c in enumerate(pattern):
-        depth += (c == "(") - (c == ")")
-        plain.append(c if not depth and c != ")" else "|")
-    text = "".join(plain)
-    if "|" in re.sub(r"\([^()]*(?:\([^()]*\)[^()]*)*\)", "", pattern):
-        return ""
-    return max(re.findall(r"[a-z]+(?![?*a-z])", text), key=len, default="")
+def needed(pattern: str) -> list[str]:
+    """For each alternative of a regex, the longest text that all its matches have."""
+    group = re.compile(r"\([^()]*\)(?:[?*+]|\{[\d,]+\})?")
+    while group.search(pattern):
+        pattern = group.sub("\n", pattern)
+    plain = re.sub(r"\[[^]]*\]\??|\\S\+|.\?", "\n", pattern)
+    return sorted({max(part.split("\n"), key=len) for part in plain.split("|")})
+
+
+def keywords() -> list[str]:
+    """A text without any of these has no phrase and no notice."""
+    every = {k for rule in rules() for k in rule[2]} | set(PHRASES)
+    return sorted({next((root for root in ROOTS if root in k), k) for k in every})
 
 
 def _spaces(text: Column) -> Column:
@@ -171,8 +176,8 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """List the license notices of each text.
 
     Texts are held against :func:`rules` as lower-case words (A-Z lower-cased; ASCII other
-    than letters and digits parts words).  Only texts with one of :data:`KEYWORDS` are looked
-    at, and of the rules only those whose own keyword stands in the text.  Where
+    than letters and digits parts words).  Only texts with one of :func:`keywords` are looked
+    at, and of the rules only those with a keyword of their own in the text.  Where
     detections overlap, one that lies inside another of the same or a higher priority
     goes; rules stand in order, so the first wins a tie.
 
@@ -183,19 +188,17 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"))
-    lower = F.lower("text")
-    likely = F.lit(False)
-    for keyword in KEYWORDS:
-        likely = likely | F.contains(lower, F.lit(keyword))
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.translate(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "), letters, letters.lower())
     rows = rows.select(
         "doc_id",
         F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"),
-        F.when(likely, F.concat(F.lit(" "), F.trim(words), F.lit(" "))).alias("words"),
+        F.concat(F.lit(" "), F.trim(words), F.lit(" ")).alias("words"),
     )
-    table = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(r[0]).alias("label"), F.lit(r[1]).alias("priority"), F.lit(r[2]).alias("keyword"), F.lit(r[3]).alias("pattern")) for i, r in enumerate(rules())])
-    close = F.filter(table, lambda r: F.contains(F.col("words"), r["keyword"]) & F.rlike(F.col("words"), F.concat(F.lit(" (?:"), r["pattern"], F.lit(") "))))
+    likely = reduce(or_, [F.contains("words", F.lit(keyword)) for keyword in keywords()])
+    rows = rows.withColumn("words", F.when(likely, F.col("words")))
+    table = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit(r[0]).alias("label"), F.lit(r[1]).alias("priority"), F.array(*map(F.lit, r[2])).alias("keywords"), F.lit(r[3]).alias("pattern")) for i, r in enumerate(rules())])
+    close = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("words"), k)) & F.rlike(F.col("words"), F.concat(F.lit(" (?:"), r["pattern"], F.lit(") "))))
     found = F.flatten(
         F.transform(
             close,
