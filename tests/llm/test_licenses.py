@@ -1,6 +1,6 @@
 import re
 
-from tidewater.llm.licenses import NAMES, PHRASES, TEXTS, document_licenses, find_licenses, rules
+from tidewater.llm.licenses import PHRASES, document_licenses, find_licenses, rules
 
 
 def expected(text):
@@ -50,8 +50,9 @@ def labels(spark, texts):
 def test_every_rule_has_its_keyword(spark):
     found = rules()
     assert len(found) > 200 and all(re.compile(pattern) for *_, pattern in found)
-    assert all(len(keyword) > 2 and keyword in pattern for *_, keywords, pattern in found for keyword in keywords)
-    wanted = [(label, text) for table in (TEXTS, NAMES) for label, pattern in table.items() for text in examples(pattern)]
+    assert all(len(keyword) > 2 for *_, keywords, _ in found for keyword in keywords)
+    wanted = [(label, text) for label, _, keywords, pattern in found for text in examples(pattern)]
+    assert all(any(keyword in f" {text} " for keyword in keywords) for _, _, keywords, pattern in found for text in examples(pattern))
     got = labels(spark, [text for _, text in wanted])
     assert [(label, text, got[text]) for label, text in wanted if label not in got[text]] == []
 
@@ -69,9 +70,27 @@ def test_notices_without_the_word_license(spark):
     assert labels(spark, list(wanted)) == {text: {label} for text, label in wanted.items()}
 
 
+def test_common_notices(spark):
+    wanted = {
+        "It is released under the GPL.": "gpl",
+        "GPL version 2": "gpl-2.0",
+        "GPLv3+": "gpl-3.0",
+        "LGPL": "lgpl",
+        "MIT licence": "mit",
+        "License: MIT": "mit",
+        "Distributed under the BSD.": "bsd",
+        "Apache License": "apache",
+        "the Mozilla Public Licence, v. 2.0": "mpl-2.0",
+        "This file is part of the Sleepycat License": "sleepycat",
+        "The Software shall be used for Good, not Evil.": "json",
+    }
+    assert labels(spark, list(wanted)) == {text: {label} for text, label in wanted.items()}
+
+
 def test_labels_of_a_table(spark, tmp_path, odd_docs):
-    spark.createDataFrame([(1, CASES[5]), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, CASES[5]), (2, None), (3, "Apache License")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in document_licenses(spark, str(tmp_path)).collect()}
     assert (got[1].n_base, got[1].first_word, got[1].base_labels, got[1].labels, got[1].score) == (1, 3, "apache", "apache,apache-2.0", 0.9)
     assert (got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, None, "", 0.0)
+    assert (got[3].labels, got[3].score) == ("apache", 0.5)
     assert find_licenses(odd_docs.limit(0)).collect() == []
