@@ -6,11 +6,7 @@ import random
 
 import pytest
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-
-
-def sentence(rng: random.Random, n: int, vocabulary: int = 400) -> str:
-    return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(n))
+from made_up import DOCUMENTS, sentence
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import random
 
-from conftest import sentence
+from made_up import sentence
 from tidewater.llm.quality import score_quality
 from tidewater.llm.toxicity import grade_toxicity
 
