@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import assert_same
+from comparison import assert_same
 from tidewater.plans import lines, readings, stateful, words
 from tidewater.streaming import jobs
 
