@@ -59,3 +59,14 @@ def test_json_fields(spark):
 def test_json_string_fields_only(spark):
     df = spark.createDataFrame([(1, '{"id": "a"}'), (2, '{"id": 5}'), (3, '{"id": {"b": 1}}'), (4, '{"id": null}'), (5, "{}"), (6, None)], "rid int, value string")
     assert {r.rid: r.got for r in df.select("rid", json_string(F.col("value"), "id").alias("got")).collect()} == {1: "a", **dict.fromkeys(range(2, 7))}
+
+
+def test_json_objects_with_repeated_keys_and_odd_ends(spark):
+    texts = {
+        '{"id":"a","id":"b"}': (True, "b"), '{"x":{"y":1,"y":2},"id":"c"}': (True, "c"), ' {"id":"d"} \n': (True, "d"), "{}": (True, None),
+        '{"a":1},"end"],["x"': (False, None), '{"a":1},{"end":"x"}],["x"': (False, None), '{"a":1}],[{"a":2}': (False, None), '{"a":1},{"b":2}': (False, None),
+        '{"a":1}]': (False, None), '{"a":1} x': (False, None), '{"a":1': (False, None), "{'a':1}": (False, None), '{"a":NaN}': (False, None), "[1]": (False, None), '"{}"': (False, None), "1": (False, None), "null": (False, None),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = df.select("value", is_json_object(F.col("value")).alias("ok"), json_string(F.col("value"), "id").alias("id")).collect()
+    assert {r.value: (r.ok, r.id) for r in got} == texts

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object and nothing else, false otherwise
-    (null, empty, truncated, single-quoted, arrays and scalars included)."""
-    # a parser stops after the first value; as the first of two items it must end where it should
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    first, second = F.try_variant_get(items, "$[0]", "variant"), F.try_variant_get(items, "$[1]", "string")
-    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & (second == "end"), F.lit(False))
+    (null, empty, truncated, single-quoted, arrays and scalars included).  Keys may repeat."""
+    # a parser stops after the first value; as the first of two items it must end where it
+    # should, and a text can't contain its own digest to pretend so
+    end = F.sha2(text.cast("binary"), 256)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]')), "array<struct<end:string>>", _STRICT)
+    whole = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & (F.get(items, F.lit(1))["end"] == end)
+    return F.coalesce(whole, F.lit(False))
 
 
 def json_string(text: Column, field: str) -> Column:
-    """Top-level ``field`` of a JSON object if it is a string, else null."""
-    value = F.try_variant_get(F.try_parse_json(F.when(is_json_object(text), text)), f"$.{field}", "variant")
+    """Top-level ``field`` of a JSON object if it is a string, else null; the last one if it repeats."""
+    value = F.from_json(F.when(is_json_object(text), text), f"`{field}` variant", _STRICT)[field]
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidewater.operators.scan import Running, bucket_of, bucket_width, running
-from tidewater.sources.sinks import write_table
+from tidewater.session import job_folder
+from tidewater.sources.outputs import read_outputs, write_together
 from tidewater.sources.tables import read_table
 
 PAY_LIMIT = 900
@@ -29,7 +30,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- orders -----------------------------------------------------------------------------------
 
 
-def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def judged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order: earliest create and pay times and paid / late_pay / timeout / no_create."""
     o = _t(spark, data_dir, "order_log")
     agg = o.groupBy("order_id").agg(
@@ -46,6 +47,14 @@ def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("order_id", "create_time", "pay_time", status.alias("status"))
 
 
+def order_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by payment status; each status, such as timeouts, is an output of its own."""
+    folder = job_folder(spark, "order_status")
+    write_together(judged_orders(spark, data_dir).withColumnRenamed("status", "output"), folder)
+    out = read_outputs(spark, folder, ["paid", "late_pay", "timeout", "no_create"], "order_id bigint, create_time bigint, pay_time bigint")
+    return out.withColumnRenamed("output", "status")
+
+
 ORDER_PAYMENT_STATUS_SQL = """
 SELECT order_id, c AS create_time, p AS pay_time,
   CASE WHEN c IS NOT NULL AND p IS NOT NULL AND p - c <= 900 THEN 'paid'
@@ -56,14 +65,7 @@ FROM (SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS c
 """
 
 
-def run_order_timeout_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write classified orders, with timeouts also routed to their own output."""
-    status = order_payment_status(spark, data_dir)
-    write_table(status, f"{out_dir}/orders")
-    write_table(status.where(F.col("status") == "timeout"), f"{out_dir}/timeouts")
-
-
-def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id from either side with its pay and receipt and whether they
     match within 5 seconds either way."""
     pays = (
@@ -90,6 +92,14 @@ def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("tx_id", "order_id", "pay_time", "receipt_time", "pay_channel", status.alias("status"))
 
 
+def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and receipts by whether they match; each kind is an output of its own."""
+    folder = job_folder(spark, "payment_receipts")
+    write_together(matched_receipts(spark, data_dir).withColumnRenamed("status", "output"), folder)
+    columns = "tx_id string, order_id bigint, pay_time bigint, receipt_time bigint, pay_channel string"
+    return read_outputs(spark, folder, ["matched", "unmatched", "no_receipt", "no_pay"], columns).withColumnRenamed("output", "status")
+
+
 PAYMENT_RECEIPTS_SQL = """
 WITH p AS (SELECT tx_id, arg_min(order_id, (event_time, order_id)) AS order_id, min(event_time) AS pay_time
            FROM order_log WHERE event_type = 'pay' AND tx_id IS NOT NULL AND tx_id <> '' GROUP BY 1),
@@ -103,14 +113,6 @@ FROM p FULL OUTER JOIN r ON p.tx_id = r.tx_id
 """
 
 
-def run_reconcile_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write matches, and unmatched payments and receipts to their own outputs."""
-    rec = payment_receipts(spark, data_dir)
-    write_table(rec.where(F.col("status").isin("matched", "unmatched")), f"{out_dir}/matched")
-    write_table(rec.where(F.col("status") == "no_receipt"), f"{out_dir}/unmatched_pays")
-    write_table(rec.where(F.col("status") == "no_pay"), f"{out_dir}/unmatched_receipts")
-
-
 # --- logins -----------------------------------------------------------------------------------
 
 
@@ -222,12 +224,6 @@ FROM e GROUP BY 1, 2, 3
 """
 
 
-def run_blacklist_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write province windows and the blacklisted groups as a side output."""
-    write_table(province_click_windows(spark, data_dir), f"{out_dir}/province_windows")
-    write_table(click_blacklist(spark, data_dir), f"{out_dir}/blacklist")
-
-
 # --- page views -------------------------------------------------------------------------------
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater.operators import watermarks as W
 from tidewater.operators import windows as WN
 from tidewater.plans.readings import readings
-from tidewater.sources.sinks import write_table
+from tidewater.session import job_folder
+from tidewater.sources.outputs import read_output, read_outputs, write_together
 
 WINDOW = 5
 DELAY = 3
@@ -56,11 +57,24 @@ FROM sensor_readings WINDOW w AS (ORDER BY seq ROWS UNBOUNDED PRECEDING)
 """
 
 
+def write_judged_readings(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write readings that are on time, late but accepted, and too late to an output each."""
+    r = readings(spark, data_dir).select("seq", "id", "ts", "vc")
+    judged = W.classify_lateness(r, "seq", "ts", WINDOW, DELAY, LATENESS)
+    write_together(judged.withColumnRenamed("status", "output"), folder)
+
+
+_JUDGED = "seq bigint, id string, ts bigint, vc int, window_start bigint"
+
+
 def lateness_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its 5 s window and status: on time, accepted late, too late."""
-    r = readings(spark, data_dir).select("seq", "id", "ts")
-    out = W.classify_lateness(r, "seq", "ts", WINDOW, DELAY, LATENESS)
-    return out.select("seq", "id", "ts", "window_start", "status")
+    """Every reading with its 5 s window and status: on time, accepted late, too late.
+
+    Each status is an output of its own, so late readings can be read by themselves."""
+    folder = job_folder(spark, "late_data")
+    write_judged_readings(spark, data_dir, folder)
+    out = read_outputs(spark, folder, [W.ON_TIME, W.LATE_ACCEPTED, W.TOO_LATE], _JUDGED)
+    return out.select("seq", "id", "ts", "window_start", F.col("output").alias("status"))
 
 
 _CLASSIFIED_CTE = """
@@ -77,18 +91,18 @@ k AS (
 LATENESS_CLASSES_SQL = _CLASSIFIED_CTE + "SELECT seq, id, ts, window_start, status FROM k"
 
 
-def run_late_data_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write window firings to ``windows`` and too-late readings to ``too_late``."""
-    classified = W.classify_lateness(readings(spark, data_dir), "seq", "ts", WINDOW, DELAY, LATENESS)
-    write_table(W.window_firings(classified, ["id"]), f"{out_dir}/windows")
-    write_table(classified.where(F.col("status") == W.TOO_LATE), f"{out_dir}/too_late")
-
-
 def lateness_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 5 s window: on-time and accepted-late counts and firings."""
-    r = readings(spark, data_dir).select("seq", "id", "ts")
-    out = W.window_firings(W.classify_lateness(r, "seq", "ts", WINDOW, DELAY, LATENESS), ["id"])
-    return out.select("id", "window_start", "n_on_time", "n_late", "fires", "n")
+    """Per sensor and 5 s window, how often it fired and what it held in the end.
+
+    A window fires when the watermark passes its end and again, in full, for every late
+    reading it accepts."""
+    r = readings(spark, data_dir).select("seq", "id", "ts", "vc")
+    judged = W.classify_lateness(r, "seq", "ts", WINDOW, DELAY, LATENESS)
+    firings, still_open = W.fire_windows(judged, r.agg(F.max("ts")).first()[0], None, WINDOW, DELAY, LATENESS)
+    firings, n_late = firings.unionByName(W.at_end(still_open)), F.count("trigger_seq")
+    return firings.groupBy("id", "window_start").agg(
+        (F.max("n") - n_late).alias("n_on_time"), n_late.alias("n_late"), F.count(F.lit(1)).alias("fires"), F.max("n").alias("n")
+    )
 
 
 LATENESS_FIRINGS_SQL = _CLASSIFIED_CTE + """
@@ -102,9 +116,9 @@ FROM (SELECT id, window_start, count(*) FILTER (WHERE status = 'on_time') AS n_o
 
 def too_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output: readings that arrive after their window's lateness passed."""
-    r = readings(spark, data_dir).select("seq", "id", "ts", "vc")
-    out = W.classify_lateness(r, "seq", "ts", WINDOW, DELAY, LATENESS)
-    return out.where(F.col("status") == W.TOO_LATE).select("seq", "id", "ts", "vc", "window_start")
+    folder = job_folder(spark, "late_readings")
+    write_judged_readings(spark, data_dir, folder)
+    return read_output(spark, folder, W.TOO_LATE, _JUDGED)
 
 
 TOO_LATE_READINGS_SQL = _CLASSIFIED_CTE + "SELECT seq, id, ts, vc, window_start FROM k WHERE status = 'too_late'"

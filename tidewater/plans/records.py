@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.functions.json import is_json_object, json_field_text, json_string, typed_fields
+from tidewater.session import job_folder
+from tidewater.sources.outputs import read_outputs, write_together
 from tidewater.sources.tables import read_table
 
 
@@ -17,23 +19,28 @@ def level_field_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_json(spark, data_dir).select("record_id", json_field_text(F.col("value"), "vc").alias("vc_text"))
 
 
-def ingest_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fields plus topic metadata; values that are not a complete JSON object
-    stay with ``parsed = false`` so they can be quarantined."""
-    j = sensor_json(spark, data_dir)
-    v = typed_fields(F.col("value"), "id string, ts bigint, vc int")
-    key_id = json_string(F.col("key"), "id")
-    parsed = is_json_object(F.col("value"))
-    return j.select(
-        "record_id",
-        "src_partition",
-        "src_offset",
-        key_id.alias("key_id"),
-        json_string(F.col("value"), "id").alias("id"),
-        v["ts"].alias("ts_ms"),
-        v["vc"].alias("vc"),
-        parsed.alias("parsed"),
+def write_json_records(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write typed ``records`` with their topic metadata, and values that are not a complete
+    JSON object unchanged to ``quarantine``."""
+    value, parsed = F.col("value"), is_json_object(F.col("value"))
+    typed = typed_fields(value, "ts bigint, vc int")
+    rows = sensor_json(spark, data_dir).select(
+        "record_id", "src_partition", "src_offset", json_string(F.col("key"), "id").alias("key_id"),
+        json_string(value, "id").alias("id"), typed["ts"].alias("ts_ms"), typed["vc"].alias("vc"),
+        F.when(~parsed, value).alias("value"), F.when(parsed, "records").otherwise("quarantine").alias("output"),
     )
+    write_together(rows, folder)
+
+
+_RECORDS = "record_id bigint, src_partition int, src_offset bigint, key_id string, id string, ts_ms bigint, vc int"
+
+
+def ingest_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record as it was taken in; those in quarantine have ``parsed = false`` and no fields."""
+    folder = job_folder(spark, "json_records")
+    write_json_records(spark, data_dir, folder)
+    out = read_outputs(spark, folder, ["records", "quarantine"], _RECORDS)
+    return out.select("*", (F.col("output") == "records").alias("parsed")).drop("output")
 
 
 def json_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +51,3 @@ def json_lines_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(
         "record_id", json_string(F.col("value"), "id").alias("id"), v["ts"].alias("ts"), v["vc"].alias("vc"), (~is_json_object(F.col("value"))).alias("corrupt")
     )
-
-
-def run_ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write parsed records to ``records`` and unparseable ones to ``quarantine``."""
-    rec = ingest_json_records(spark, data_dir)
-    rec.where("parsed").write.mode("overwrite").parquet(f"{out_dir}/records")
-    raw = sensor_json(spark, data_dir)
-    raw.where(~is_json_object(F.col("value"))).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.operators import patterns as P
 from tidewater.plans.readings import readings
-from tidewater.session import written_table
-from tidewater.sources.sinks import write_table
+from tidewater.session import job_folder, written_table
+from tidewater.sources.outputs import read_output, write_together
 
 WITHIN = 2
 
@@ -220,11 +220,20 @@ def low_then_high_within(spark: SparkSession, data_dir: str) -> DataFrame:
 LOW_THEN_HIGH_WITHIN_SQL = _SEQ_CTE + "SELECT seq AS a_seq, nxt_seq AS b_seq, id FROM n WHERE is_a AND nxt_b AND nxt_ts - ts < 2"
 
 
+def write_timed_matches(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write full 'low next high within 2 s' matches and those that time out to an output each."""
+    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
+    in_time = F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") < WITHIN)
+    output = F.when(in_time, "matches").when(F.col("nxt_seq").isNull() | F.col("nxt_is_b"), "timeouts")
+    rows = p.select("a_seq", F.when(in_time, F.col("nxt_seq")).alias("b_seq"), "id", (F.col("a_ts") + WITHIN).alias("timeout_time"), output.alias("output"))
+    write_together(rows.where(F.col("output").isNotNull()), folder)
+
+
 def expired_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial 'low next high within 2 s' matches that time out, with their timeout time."""
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
-    timed_out = F.col("nxt_seq").isNull() | (F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") >= WITHIN))
-    return p.where(timed_out).select("a_seq", "id", (F.col("a_ts") + WITHIN).alias("timeout_time"))
+    folder = job_folder(spark, "timed_matches")
+    write_timed_matches(spark, data_dir, folder)
+    return read_output(spark, folder, "timeouts", "a_seq bigint, id string, timeout_time bigint")
 
 
 EXPIRED_PARTIAL_MATCHES_SQL = _SEQ_CTE + """
@@ -233,12 +242,6 @@ WHERE is_a AND (nxt_seq IS NULL OR (nxt_b AND nxt_ts - ts >= 2))
 """
 
 
-def run_timeout_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write full matches to ``matches`` and timed-out partial matches to ``timeouts``."""
-    write_table(low_then_high_within(spark, data_dir), f"{out_dir}/matches")
-    write_table(expired_partial_matches(spark, data_dir), f"{out_dir}/timeouts")
-
-
 def loop_then_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 to 2 adjacent lows, then the first later high; every match is kept."""
     m = P.loop_then_first_later(sequenced(spark, data_dir, shared=True), "id", "a", "b", 2)

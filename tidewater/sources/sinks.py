@@ -1,8 +1,5 @@
-"""Sinks: labelled output, routed outputs and quarantine tables.
-
-Batch writes go through the DataFrame writer; streaming writes use a checkpointed
-file sink, which Spark commits exactly once per micro-batch.
-"""
+"""Sinks: labelled output and checkpointed file sinks, which Spark commits exactly once
+per micro-batch.  Jobs with several outputs use :mod:`tidewater.sources.outputs`."""
 
 from __future__ import annotations
 
@@ -14,18 +11,6 @@ def with_label(df: DataFrame, label: str | None = None) -> DataFrame:
     return df.withColumn("label", F.lit(label).cast("string"))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by: list[str] | None = None):
-    writer = df.write.format(fmt).mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def write_routes(df: DataFrame, route: str, path: str, fmt: str = "parquet") -> None:
-    """Write each route value to its own folder ``<path>/<route>=<value>`` in one pass."""
-    write_table(df, path, fmt, partition_by=[route])
-
-
 def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger_once: bool = True, partition_by: list[str] | None = None):
     """Start a checkpointed file sink; with ``trigger_once`` it processes what is
     available and stops."""

@@ -22,27 +22,12 @@ from tidewater.operators import running as R
 from tidewater.operators.scan import Running, running_by_seq
 from tidewater.schemas import SENSOR_LINES, SENSOR_READINGS, WORD_LINES
 from tidewater.session import job_folder
-from tidewater.sources.replay import chunk_bounds, read_replay, stage_chunk
+from tidewater.sources.replay import read_replay, replay
 from tidewater.sources.tables import read_table
 
 OFFSET_BUCKET = 1 << 16
 
 
-def _run_available(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _replay_chunk_by_chunk(spark: SparkSession, df: DataFrame, order_col: str, folder: str, n_chunks: int, start) -> None:
-    """Stage one arrival-order chunk at a time and run the query over it, stopping
-    and restarting from the same checkpoint between chunks."""
-    src = f"{folder}/source"
-    for lo, hi in chunk_bounds(df, order_col, n_chunks):
-        stage_chunk(df, order_col, src, lo, hi)
-        _run_available(start(src))
-
-
 # --- line stream ------------------------------------------------------------------------------
 
 
@@ -58,12 +43,12 @@ def lines_stream(stream: DataFrame, out: str, checkpoint: str):
     )
 
 
-def replayed_lines(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def replayed_lines(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     """All lines of the captured topic, read as a stream restarted after every chunk."""
     folder = job_folder(spark, "line_stream")
     table = read_table(spark, data_dir, "sensor_lines")
     start = lambda src: lines_stream(read_replay(spark, src, SENSOR_LINES), f"{folder}/out", f"{folder}/checkpoint")
-    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
+    replay(table, "seq", folder, start, n_chunks)
     return spark.read.parquet(f"{folder}/out")
 
 
@@ -100,11 +85,11 @@ def latest_per_key(updates: DataFrame, key: str, order: str = "batch_id") -> Dat
     return latest.select(key, "_l.*").drop(order)
 
 
-def streamed_word_counts(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def streamed_word_counts(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     folder = job_folder(spark, "word_count_stream")
     table = read_table(spark, data_dir, "word_lines")
     start = lambda src: word_count_stream(read_replay(spark, src, WORD_LINES), f"{folder}/updates", f"{folder}/checkpoint")
-    _replay_chunk_by_chunk(spark, table, "line_id", folder, n_chunks, start)
+    replay(table, "line_id", folder, start, n_chunks)
     return latest_per_key(spark.read.parquet(f"{folder}/updates"), "word").select("word", "n")
 
 
@@ -131,11 +116,11 @@ def latest_level_stream(stream: DataFrame, out: str, checkpoint: str):
     return state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def streamed_latest_levels(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def streamed_latest_levels(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     folder = job_folder(spark, "latest_level")
     table = read_table(spark, data_dir, "sensor_readings")
     start = lambda src: latest_level_stream(read_replay(spark, src, SENSOR_READINGS), f"{folder}/updates", f"{folder}/checkpoint")
-    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
+    replay(table, "seq", folder, start, n_chunks)
     return latest_per_key(spark.read.parquet(f"{folder}/updates"), "id").select("id", "ts", "vc", "seq", "n")
 
 
@@ -211,13 +196,13 @@ def jump_alert_stream(stream: DataFrame, folder: str, checkpoint: str, threshold
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def resumable_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def resumable_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     """Jump alerts of the topic job, run as a stream that is stopped after every chunk and
     restarted from its checkpoint."""
     folder = job_folder(spark, "jump_alerts")
     table = read_table(spark, data_dir, "sensor_lines")
     start = lambda src: jump_alert_stream(read_replay(spark, src, SENSOR_LINES), folder, f"{folder}/checkpoint")
-    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
+    replay(table, "seq", folder, start, n_chunks)
     return spark.read.parquet(f"{folder}/alerts").select("seq", "src_partition", "src_offset", "id", "ts", "vc", "prev_vc")
 
 
@@ -264,7 +249,7 @@ def _jump_step(threshold: int):
     return step
 
 
-def keyed_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def keyed_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     """Per-sensor jump alerts by a keyed stateful process over the readings stream."""
     folder = job_folder(spark, "keyed_process")
     table = read_table(spark, data_dir, "sensor_readings")
@@ -274,7 +259,7 @@ def keyed_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int = 6) ->
         out = keyed_process(stream, "id", "seq", _jump_step(10), lambda k: (0,), "prev int", "seq long, id string, vc int, prev_vc int")
         return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
 
-    _replay_chunk_by_chunk(spark, table, "seq", folder, n_chunks, start)
+    replay(table, "seq", folder, start, n_chunks)
     return spark.read.parquet(f"{folder}/out")
 
 
@@ -298,7 +283,7 @@ def _token_step():
     return step
 
 
-def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int = 6) -> DataFrame:
+def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
     """Tokens so far and last token per source, from keyed state checkpointed with
     the stream, restarted after every chunk."""
     folder = job_folder(spark, "token_list")
@@ -312,25 +297,5 @@ def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int = 6)
         )
         return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
 
-    _replay_chunk_by_chunk(spark, table, "line_id", folder, n_chunks, start)
+    replay(table, "line_id", folder, start, n_chunks)
     return spark.read.parquet(f"{folder}/out")
-
-
-# --- event-time windows with a watermark ------------------------------------------------------
-
-
-def watermarked_window_stream(stream: DataFrame, out: str, checkpoint: str, size: str = "5 seconds", delay: str = "3 seconds"):
-    """Mean level per sensor per event-time window, each window emitted once after the
-    watermark (max event time seen minus ``delay``) passes its end; rows behind the
-    watermark are dropped.  Spark advances the watermark between micro-batches."""
-    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
-    agg = timed.groupBy("id", F.window("event_time", size).alias("w")).agg(F.count("vc").alias("n"), F.avg("vc").alias("avg_vc"))
-    return (
-        agg.select("id", F.unix_seconds(F.col("w.start")).alias("window_start"), "n", "avg_vc")
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
