@@ -9,16 +9,17 @@ import os
 import pytest
 
 from comparison import assert_same
-from tidewater.plans import lines, readings, stateful, words
-from tidewater.streaming import jobs
+from tidewater.plans import lines, stateful, words
+from tidewater.schemas import SENSOR_LINES
+from tidewater.streaming import jobs, jump_alerts, token_lists
 
 CASES = [
     (jobs.replayed_lines, "SELECT seq, ingest_time, line FROM sensor_lines"),
     (jobs.streamed_word_counts, words.WORD_TOTALS_SQL),
     (jobs.streamed_latest_levels, stateful.LATEST_READING_PER_SENSOR_SQL),
-    (jobs.resumable_jump_alerts, lines.TOPIC_JUMP_ALERTS_SQL),
-    (jobs.keyed_jump_alerts, readings.LEVEL_JUMPS_SQL),
-    (jobs.streamed_token_lists, stateful.TOKEN_LIST_PROGRESS_SQL),
+    (jump_alerts.resumable_jump_alerts, lines.TOPIC_JUMP_ALERTS_SQL),
+    (token_lists.streamed_token_progress, stateful.TOKEN_LIST_PROGRESS_SQL),
+    (token_lists.restored_token_lists, token_lists.TOKEN_LISTS_SQL),
 ]
 
 
@@ -26,3 +27,14 @@ CASES = [
 def test_stream_with_restart_matches_batch(spark, data_root, job, sql):
     data_dir = os.path.join(data_root, "odd")
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_alerts_when_the_first_batch_has_no_valid_line(spark, tmp_path):
+    # made-up deliveries: offset 1 comes twice, its later copy in another batch
+    batches = [[(1, 0, 0, "broken"), (2, 0, 1, None)], [(3, 0, 1, "s,1,50"), (4, 0, 2, "s,1,50"), (5, 1, 1, "s,2,55")], [(6, 0, 2, "s,1,50"), (7, 0, 70_000, "s,3,5"), (8, 0, 3, "s,4,20")]]
+    for rows in batches:
+        table = spark.createDataFrame(rows, "seq long, src_partition int, src_offset long, line string")
+        table.selectExpr("seq", "src_partition", "src_offset", "CAST(NULL AS TIMESTAMP) AS ingest_time", "line").write.mode("append").parquet(f"{tmp_path}/source")
+        jump_alerts.jump_alert_stream(spark.readStream.schema(SENSOR_LINES).parquet(f"{tmp_path}/source"), f"{tmp_path}").awaitTermination()
+    got = spark.read.schema(jump_alerts.ALERT).parquet(f"{tmp_path}/alerts").select("seq", "vc", "prev_vc")
+    assert sorted(map(tuple, got.collect())) == [(4, 50, 0), (7, 5, 55), (8, 20, 5)]

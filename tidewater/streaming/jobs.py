@@ -12,21 +12,14 @@ dynamic overwrite, so a replayed batch rewrites rather than duplicates.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidewater.functions.parsing import parse_sensor_lines
 from tidewater.functions.text import tokens
-from tidewater.operators import running as R
-from tidewater.operators.scan import Running, running_by_seq
 from tidewater.schemas import SENSOR_LINES, SENSOR_READINGS, WORD_LINES
 from tidewater.session import job_folder
 from tidewater.sources.replay import read_replay, replay
 from tidewater.sources.tables import read_table
 
-OFFSET_BUCKET = 1 << 16
-
 
 # --- line stream ------------------------------------------------------------------------------
 
@@ -122,180 +115,3 @@ def streamed_latest_levels(spark: SparkSession, data_dir: str, n_chunks: int | N
     start = lambda src: latest_level_stream(read_replay(spark, src, SENSOR_READINGS), f"{folder}/updates", f"{folder}/checkpoint")
     replay(table, "seq", folder, start, n_chunks)
     return latest_per_key(spark.read.parquet(f"{folder}/updates"), "id").select("id", "ts", "vc", "seq", "n")
-
-
-# --- resumable jump alerts --------------------------------------------------------------------
-
-
-def jump_alert_stream(stream: DataFrame, folder: str, checkpoint: str, threshold: int = 10):
-    """Jump alerts over topic records, exactly once across restarts.
-
-    Per micro-batch ``N``:
-
-    * redelivered (partition, offset) pairs are dropped: inside the batch the
-      smallest seq is kept, and pairs committed by earlier batches are removed by an
-      anti-join with the ``seen`` table, which is partitioned by partition and offset
-      range so a batch only reads the ranges it touches;
-    * each sensor's previous level comes from the ``last`` snapshot of batch ``N-1``
-      (one row per sensor) and the batch's own rows in seq order;
-    * alerts, the new ``seen`` keys and the new ``last`` snapshot are written under
-      ``batch_id = N`` with a dynamic overwrite, so a retried batch replaces its
-      own output.
-    """
-    alerts_dir, seen_dir, last_dir = f"{folder}/alerts", f"{folder}/seen", f"{folder}/last"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = R.first_rows(batch, ["src_partition", "src_offset"], "seq", count="_copies").drop("_copies")
-        fresh = fresh.withColumn("_obkt", (F.col("src_offset") / OFFSET_BUCKET).cast("bigint"))
-        if batch_id > 0:
-            # one row per source partition: the offset-bucket range this batch touches,
-            # turned into a static filter that prunes the seen table's folders
-            spans = fresh.groupBy("src_partition").agg(F.min("_obkt").alias("lo"), F.max("_obkt").alias("hi")).collect()
-            if spans:
-                touched = F.lit(False)
-                for s in spans:
-                    part = F.col("src_partition").isNull() if s["src_partition"] is None else F.col("src_partition") == s["src_partition"]
-                    touched = touched | (part & F.col("_obkt").between(s["lo"], s["hi"]))
-                seen = spark.read.parquet(seen_dir).where((F.col("batch_id") < batch_id) & touched)
-                fresh = fresh.join(
-                    seen.select("src_partition", "_obkt", "src_offset").distinct(),
-                    on=["src_partition", "_obkt", "src_offset"],
-                    how="left_anti",
-                )
-        fresh = fresh.cache()
-        valid = parse_sensor_lines(fresh).where("ok").select("seq", "src_partition", "src_offset", "id", "ts", "vc")
-        carry = None
-        if batch_id > 0:
-            last = spark.read.parquet(last_dir)
-            prev_id = last.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if prev_id is not None:
-                carry = last.where(F.col("batch_id") == prev_id).select(
-                    F.lit(-1).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("src_partition"),
-                    F.lit(None).cast("bigint").alias("src_offset"), "id", F.lit(None).cast("bigint").alias("ts"), "vc",
-                )
-        rows = valid if carry is None else valid.unionByName(carry)
-        prev = running_by_seq(rows, ["id"], "seq", [Running("prev_vc", "prev", F.col("vc"))])
-        alerts = (
-            prev.where(F.col("seq") >= 0)
-            .withColumn("prev_vc", F.coalesce("prev_vc", F.lit(0)))
-            .where(F.abs(F.col("vc") - F.col("prev_vc")) >= threshold)
-        )
-        snapshot = rows.groupBy("id").agg(F.max_by("vc", "seq").alias("vc"))
-
-        def put(df: DataFrame, path: str, parts: list[str]) -> None:
-            df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id", *parts).parquet(path)
-
-        put(alerts.select("seq", "src_partition", "src_offset", "id", "ts", "vc", "prev_vc"), alerts_dir, [])
-        put(snapshot, last_dir, [])
-        put(fresh.select("src_partition", "_obkt", "src_offset"), seen_dir, ["src_partition", "_obkt"])
-        fresh.unpersist()
-
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-
-
-def resumable_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
-    """Jump alerts of the topic job, run as a stream that is stopped after every chunk and
-    restarted from its checkpoint."""
-    folder = job_folder(spark, "jump_alerts")
-    table = read_table(spark, data_dir, "sensor_lines")
-    start = lambda src: jump_alert_stream(read_replay(spark, src, SENSOR_LINES), folder, f"{folder}/checkpoint")
-    replay(table, "seq", folder, start, n_chunks)
-    return spark.read.parquet(f"{folder}/alerts").select("seq", "src_partition", "src_offset", "id", "ts", "vc", "prev_vc")
-
-
-# --- keyed process with state -----------------------------------------------------------------
-
-
-def keyed_process(
-    stream: DataFrame,
-    key: str,
-    order: str,
-    step,
-    init,
-    state_schema: str,
-    output_schema: str,
-):
-    """Run user logic per key over a stream with keyed state.
-
-    ``step(key, state, rows) -> (state, out_rows)`` receives the key's rows of a
-    micro-batch sorted by ``order`` (a pandas DataFrame) and the state tuple from
-    the previous batch (``init(key)`` the first time)."""
-
-    def fn(k, pdfs, state):
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
-        current = state.get if state.exists else init(k)
-        new_state, out = step(k, current, rows)
-        state.update(new_state)
-        yield out
-
-    return stream.groupBy(key).applyInPandasWithState(fn, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def _jump_step(threshold: int):
-    def step(key, state, rows):
-        prev = state[0]
-        out = []
-        for seq, vc in zip(rows["seq"].tolist(), rows["vc"].tolist()):
-            if vc is None or pd.isna(vc):
-                continue
-            if abs(int(vc) - prev) >= threshold:
-                out.append((int(seq), key[0], int(vc), int(prev)))
-            prev = int(vc)
-        return (prev,), pd.DataFrame(out, columns=["seq", "id", "vc", "prev_vc"])
-
-    return step
-
-
-def keyed_jump_alerts(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
-    """Per-sensor jump alerts by a keyed stateful process over the readings stream."""
-    folder = job_folder(spark, "keyed_process")
-    table = read_table(spark, data_dir, "sensor_readings")
-
-    def start(src):
-        stream = read_replay(spark, src, SENSOR_READINGS).select("seq", "id", "vc")
-        out = keyed_process(stream, "id", "seq", _jump_step(10), lambda k: (0,), "prev int", "seq long, id string, vc int, prev_vc int")
-        return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-
-    replay(table, "seq", folder, start, n_chunks)
-    return spark.read.parquet(f"{folder}/out")
-
-
-# --- token list per source --------------------------------------------------------------------
-
-
-def _token_step():
-    # built inside a factory so that the function ships to workers by value
-    def step(key, state, rows):
-        n, last = state
-        out = []
-        for line_id, text in zip(rows["line_id"].tolist(), rows["text"].tolist()):
-            t = text.rstrip(" ")
-            toks = t.split(" ") if t != "" else []
-            n += len(toks)
-            if toks:
-                last = toks[-1]
-            out.append((int(line_id), key[0], n, last))
-        return (n, last), pd.DataFrame(out, columns=["line_id", "source", "n_tokens_so_far", "last_token"])
-
-    return step
-
-
-def streamed_token_lists(spark: SparkSession, data_dir: str, n_chunks: int | None = None) -> DataFrame:
-    """Tokens so far and last token per source, from keyed state checkpointed with
-    the stream, restarted after every chunk."""
-    folder = job_folder(spark, "token_list")
-    table = read_table(spark, data_dir, "word_lines")
-
-    def start(src):
-        stream = read_replay(spark, src, WORD_LINES).select("line_id", "source", "text")
-        out = keyed_process(
-            stream, "source", "line_id", _token_step(), lambda k: (0, None), "n long, last string",
-            "line_id long, source string, n_tokens_so_far long, last_token string",
-        )
-        return out.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-
-    replay(table, "line_id", folder, start, n_chunks)
-    return spark.read.parquet(f"{folder}/out")
