@@ -27,7 +27,7 @@ def lists(df, col="seqs"):
 
 
 def test_next(seqd):
-    p = P.next_row_pairs(seqd, "k", "a", "b")
+    p = P.next_row_pairs(seqd, "k", "a", width=1)
     assert pairs(p.where("nxt_is_b"), "a_seq", "nxt_seq") == [(2, 3), (4, 5)]
     assert sorted(r["a_seq"] for r in p.where(F.col("nxt_seq").isNotNull() & ~F.col("nxt_is_b")).collect()) == [1]
 
@@ -59,7 +59,7 @@ def test_until_and_consecutive(seqd):
 
 def test_group_within_and_timeout(seqd):
     assert lists(P.adjacent_run(seqd, "k", ["a", "b", "a", "b"])) == [[2, 3, 4, 5]]
-    p = P.next_row_pairs(seqd, "k", "a", "b")
+    p = P.next_row_pairs(seqd, "k", "a", width=1)
     within = p.where(F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") < 2))
     assert pairs(within, "a_seq", "nxt_seq") == [(4, 5)]
     expired = p.where(F.col("nxt_seq").isNull() | (F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") >= 2)))
@@ -83,7 +83,7 @@ def test_not_followed_by_uses_next(spark):
     classes = ["A", "C", "A", "B", "C", "A", "X", "C"]
     df = spark.createDataFrame([(i + 1, "k", i + 1, c) for i, c in enumerate(classes)], "seq long, k string, ts long, cls string")
     s = P.sequence(df, "k", "ts", "seq", {"a": F.col("cls") == "A", "b": F.col("cls") == "B", "c": F.col("cls") == "C"}, width=2)
-    p = P.next_row_pairs(s, "k", "a", "c")
+    p = P.next_row_pairs(s, "k", "a", width=2)
     assert pairs(p.where("nxt_is_c"), "a_seq", "nxt_seq") == [(1, 2)]
 
 

@@ -40,7 +40,9 @@ def test_lateness_firings(spark):
     c = W.classify_lateness(df, "seq", "ts", 5, 3, 3, width=1)
     status = {r["seq"]: r["status"] for r in c.collect()}
     assert status == {1: W.ON_TIME, 2: W.ON_TIME, 3: W.ON_TIME, 4: W.LATE_ACCEPTED, 5: W.ON_TIME, 6: W.TOO_LATE}
-    f = {r["window_start"]: (r["fires"], r["n"]) for r in W.window_firings(c, ["id"]).collect()}
+    firings, still_open = W.fire_windows(c.withColumn("vc", F.lit(1)), 11)
+    rows = firings.unionByName(W.at_end(still_open)).groupBy("window_start").agg(F.count("*").alias("fires"), F.max("n").alias("n"))
+    f = {r["window_start"]: (r["fires"], r["n"]) for r in rows.collect()}
     assert f == {0: (2, 3), 5: (1, 1), 10: (1, 1)}
 
 

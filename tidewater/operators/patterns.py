@@ -5,7 +5,8 @@ Rather than a per-key state machine, every pattern is phrased over row numbers:
 * :func:`sequence` numbers each key's rows (``rn``) and counts, for each named
   condition, how many matching rows came up to and including this one
   (``n_<name>``), using the bucketed scan, so a hot key is spread over tasks;
-* "the next row", "the k-th next row with condition X" and "the first later row
+* "the very next row" needs no numbers: the scan hands it over (:func:`next_row_pairs`);
+* "the k-th row after", "the k-th next row with condition X" and "the first later row
   with condition X" then become equi-joins on (key, number), whose join keys are
   unique per row and therefore never skewed;
 * time-bounded pairings ("within 2 s") join on (key, event second) over the
@@ -18,7 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.operators.scan import Running, bucket_of, bucket_width, running
+from tidewater.operators.scan import Ranges, Running, bucket_of, bucket_width, running
+
+
+def flagged(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """Add ``is_<name>`` for each condition; null counts as false."""
+    return df.withColumns({f"is_{name}": F.coalesce(cond, F.lit(False)) for name, cond in conditions.items()})
 
 
 def sequence(
@@ -27,17 +33,14 @@ def sequence(
     ts: str,
     seq: str,
     conditions: dict[str, Column],
-    width: int | None = None,
+    width: int | Ranges | None = None,
 ) -> DataFrame:
     """Add ``rn`` (1-based per key in (ts, seq) order) and, per condition name,
     ``is_<name>`` (null counts as false) and ``n_<name>`` (running count)."""
-    flagged = df
-    for name, cond in conditions.items():
-        flagged = flagged.withColumn(f"is_{name}", F.coalesce(cond, F.lit(False)))
     specs = [Running("rn", "count", F.lit(1))]
     specs += [Running(f"n_{name}", "count", F.when(F.col(f"is_{name}"), 1)) for name in conditions]
     width = width or bucket_width(df, ts)
-    return running(flagged, [key], [ts, seq], specs, bucket_of(ts, width))
+    return running(flagged(df, conditions), [key], [ts, seq], specs, bucket_of(ts, width))
 
 
 def _shifted(seqd: DataFrame, key: str, number: str, offset: int, cols: dict[str, str], where: Column | None = None) -> DataFrame:
@@ -46,15 +49,16 @@ def _shifted(seqd: DataFrame, key: str, number: str, offset: int, cols: dict[str
     return src.select(F.col(key), (F.col(number) - offset).alias(number), *[F.col(c).alias(a) for c, a in cols.items()])
 
 
-def next_row_pairs(seqd: DataFrame, key: str, a: str, b: str | None, seq: str = "seq", ts: str = "ts") -> DataFrame:
-    """A rows joined with the very next row of their key (inner): a_seq, a_ts, nxt_*
-    columns; ``b`` (a condition name) marks whether the next row satisfies it."""
-    left = seqd.where(F.col(f"is_{a}")).select(key, "rn", F.col(seq).alias("a_seq"), F.col(ts).alias("a_ts"))
-    cols = {seq: "nxt_seq", ts: "nxt_ts"}
-    flags = [c for c in seqd.columns if c.startswith("is_")]
-    cols.update({c: f"nxt_{c}" for c in flags})
-    right = _shifted(seqd, key, "rn", 1, cols)
-    return left.join(right, on=[key, "rn"], how="left")
+def next_row_pairs(rows: DataFrame, key: str, a: str, seq: str = "seq", ts: str = "ts", width: int | Ranges | None = None) -> DataFrame:
+    """Rows that satisfy ``a`` with the very next row of their key, from :func:`flagged` rows.
+
+    Returns key, a_seq, a_ts and nxt_seq, nxt_ts, nxt_is_<name>, null after a key's last row.
+    One scan finds all next rows, without numbering or joining them."""
+    flags = [c for c in rows.columns if c.startswith("is_")]
+    width = width or bucket_width(rows, ts)
+    found = running(rows.select(key, ts, seq, *flags), [key], [ts, seq], [Running("nxt", "next", F.struct(seq, ts, *flags))], bucket_of(ts, width))
+    following = [F.col(f"nxt.{c}").alias(f"nxt_{c}") for c in flags]
+    return found.where(F.col(f"is_{a}")).select(key, F.col(seq).alias("a_seq"), F.col(ts).alias("a_ts"), F.col(f"nxt.{seq}").alias("nxt_seq"), F.col(f"nxt.{ts}").alias("nxt_ts"), *following)
 
 
 def first_later(seqd: DataFrame, key: str, a: str, b: str, seq: str = "seq") -> DataFrame:

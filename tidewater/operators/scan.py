@@ -5,20 +5,20 @@ A running value per key in arrival order is naturally a window
 task: a key holding a third of the input would sit on one executor.  Instead the
 order column is cut into contiguous ranges ("buckets"), and
 
-1. each (key, bucket) runs its own window frame, in parallel;
-2. each (key, bucket) is also reduced to one summary row (partial aggregation);
-3. a window over the small summary table gives what earlier buckets of the same
-   key carry into each bucket;
-4. the carry is joined back and combined with the in-bucket running value.
+1. each (key, bucket) is reduced to one summary row, before any shuffle;
+2. a window over the small summary table gives what other buckets of the same key
+   hand to each bucket;
+3. that becomes one more row, which joins the bucket's own rows in the only shuffle
+   of full rows and sorts before them (or after them, for the next row's values);
+4. plain window frames over (key, bucket) then give the running values.
 
 The summary table has at most one row per (key, bucket), so it stays small next to
-the data; with no key it has one row per bucket (at most ``MAX_BUCKETS``) and is
-broadcast.
+the data; with no key it has one row per bucket.
 
 Only associative combinations are offered: ``sum``, ``count``, ``max``, ``min``,
-``last`` (last non-null so far), ``prev`` (the previous row's value, nulls kept),
-``first`` (the key's first value overall) and ``max_before`` (maximum over the
-earlier rows only).
+``last`` (last non-null so far), ``prev`` and ``next`` (the previous or next row's
+value, nulls kept), ``first`` (the key's first value overall) and ``max_before``
+(maximum over the earlier rows only).
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
-# at most this many order ranges: the summary table of a keyless scan, which is
-# broadcast, never exceeds this many rows however large the input grows
+# at most about this many order ranges, so the summary table of a keyless scan, which
+# one task goes through, doesn't grow with the input
 MAX_BUCKETS = 1 << 16
 
 BUCKET = "_bucket"
-KINDS = ("sum", "count", "max", "min", "last", "prev", "first", "max_before")
+KINDS = ("sum", "count", "max", "min", "last", "prev", "next", "first", "max_before")
+
+#: Shares of the rows below the borders that are looked up; the outermost ones keep a few
+#: stray values from stretching the ranges of all others.
+_SHARES = [0.0001, 0.001, *(i / 32 for i in range(1, 32)), 0.999, 0.9999]
 
 
 @dataclass(frozen=True)
@@ -50,37 +54,60 @@ class Running:
             raise ValueError(f"unknown running kind {self.kind!r}; use one of {KINDS}")
 
 
-def bucket_width(df: DataFrame, order_value: Column | str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Width of order-value ranges that hold about ``rows_per_bucket`` rows each,
-    widened where needed so that there are at most ``MAX_BUCKETS`` ranges.
+@dataclass(frozen=True)
+class Ranges:
+    """Order ranges that hold about equally many rows: a few borders taken from the data,
+    with ``parts`` ranges of equal width between each two."""
 
-    One small aggregate (min, max, count) is run; with a unique order value a bucket
-    can never hold more rows than its width.
-    """
+    borders: tuple[int, ...]
+    parts: int
+
+    def number(self, value: Column) -> Column:
+        """Number of the range that holds a value; never falls as the value grows."""
+
+        def inside(i: int) -> Column:
+            low, width = self.borders[i], max(1, -(-(self.borders[i + 1] - self.borders[i]) // self.parts))
+            part = F.call_function("div", value.cast("bigint") - low, F.lit(width).cast("bigint"))
+            return i * self.parts + F.greatest(F.lit(0).cast("bigint"), F.least(part, F.lit(self.parts - 1).cast("bigint")))
+
+        def search(low: int, high: int) -> Column:
+            if high - low == 1:
+                return inside(low)
+            middle = (low + high) // 2
+            return F.when(value < self.borders[middle], search(low, middle)).otherwise(search(middle, high))
+
+        return search(0, len(self.borders) - 1)
+
+
+def bucket_width(df: DataFrame, order_value: Column | str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int | Ranges:
+    """How to cut the order into ranges of about ``rows_per_bucket`` rows, for :func:`bucket_of`.
+
+    Input of one range needs only its smallest and largest value; beyond that a quantile
+    sketch gives the borders, so bursts and stray values don't fill one range."""
     value = F.col(order_value) if isinstance(order_value, str) else order_value
     row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(row["n"] / max(1, rows_per_bucket))))
-    return max(1, math.ceil(span / n_buckets))
+    lo, hi = int(row["lo"]), int(row["hi"])
+    if row["n"] <= rows_per_bucket:
+        return hi - lo + 1
+    borders = df.agg(F.percentile_approx(value, _SHARES, 100_000)).first()[0]
+    borders = sorted({lo, *map(int, borders), hi + 1})
+    n_buckets = min(MAX_BUCKETS, math.ceil(row["n"] / max(1, rows_per_bucket)))
+    return Ranges(tuple(borders), max(1, math.ceil(n_buckets / 32)))
 
 
-def bucket_of(order_col: str, width: int) -> Column:
-    """Bucket number of an integral order column: ``order_col div width``.
+def bucket_of(order_col: str, width: int | Ranges) -> Column:
+    """Bucket number of an integral order column, by ranges or by a fixed width.
 
     Integer division truncates toward zero, which is still non-decreasing, so each
     bucket is a contiguous range of the order.
     """
+    if isinstance(width, Ranges):
+        return width.number(F.col(order_col))
     return F.expr(f"`{order_col}` div {int(width)}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
-    return left.join(renamed, on=cond, how=how).drop(*[f"_r_{c}" for c in cols])
-
-
 def running(
     df: DataFrame,
     keys: list[str],
@@ -93,91 +120,44 @@ def running(
     ``order`` must be a total order within a key (include a unique column) and
     ``bucket`` must be non-decreasing along it.
     """
-    base = df.withColumn(BUCKET, bucket)
-    part = [*keys, BUCKET]
-    w = Window.partitionBy(*part).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    order_struct = F.struct(*[F.col(c) for c in order])
-
-    local_cols: list[Column] = []
-    summary_aggs: list[Column] = []
-    needs_first_flag = False
-    for s in specs:
-        e = s.expr
-        if s.kind == "sum":
-            local_cols.append(F.sum(e).over(upto).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.sum(e).alias(f"_s_{s.name}"))
-        elif s.kind == "count":
-            local_cols.append(F.count(e).over(upto).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.count(e).alias(f"_s_{s.name}"))
-        elif s.kind == "max":
-            local_cols.append(F.max(e).over(upto).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.max(e).alias(f"_s_{s.name}"))
-        elif s.kind == "max_before":
-            local_cols.append(F.max(e).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.max(e).alias(f"_s_{s.name}"))
-        elif s.kind == "min":
-            local_cols.append(F.min(e).over(upto).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.min(e).alias(f"_s_{s.name}"))
-        elif s.kind == "last":
-            local_cols.append(F.last(e, ignorenulls=True).over(upto).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.max_by(e, F.when(e.isNotNull(), order_struct)).alias(f"_s_{s.name}"))
-        elif s.kind == "prev":
-            needs_first_flag = True
-            local_cols.append(F.lag(e).over(w).alias(f"_l_{s.name}"))
-            summary_aggs.append(F.max_by(e, order_struct).alias(f"_s_{s.name}"))
-        elif s.kind == "first":
-            summary_aggs.append(F.min_by(e, order_struct).alias(f"_s_{s.name}"))
-    if needs_first_flag:
-        local_cols.append((F.row_number().over(w) == 1).alias("_first_in_bucket"))
-
-    local = base.select("*", *local_cols)
-    summary = base.groupBy(*part).agg(*summary_aggs)
-
-    wk = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    whole = wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry_cols: list[Column] = []
-    for s in specs:
-        c = F.col(f"_s_{s.name}")
-        if s.kind in ("sum", "count"):
-            carry_cols.append(F.sum(c).over(before).alias(f"_c_{s.name}"))
-        elif s.kind in ("max", "max_before"):
-            carry_cols.append(F.max(c).over(before).alias(f"_c_{s.name}"))
-        elif s.kind == "min":
-            carry_cols.append(F.min(c).over(before).alias(f"_c_{s.name}"))
-        elif s.kind == "last":
-            carry_cols.append(F.last(c, ignorenulls=True).over(before).alias(f"_c_{s.name}"))
-        elif s.kind == "prev":
-            carry_cols.append(F.lag(c).over(wk).alias(f"_c_{s.name}"))
-        elif s.kind == "first":
-            carry_cols.append(F.first(c).over(whole).alias(f"_c_{s.name}"))
-    carry = summary.select(*part, *carry_cols)
-    if not keys:
-        # one row per bucket: bounded by the bucket count, so broadcasting is safe
-        joined = local.join(F.broadcast(carry), on=[BUCKET], how="left")
-    else:
-        joined = _null_safe_join(local, carry, part)
-
-    out_cols: list[Column] = []
-    for s in specs:
-        lc, cc = F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")
-        if s.kind == "sum":
-            v = F.when(cc.isNull(), lc).when(lc.isNull(), cc).otherwise(cc + lc)
-        elif s.kind == "count":
-            v = F.coalesce(cc, F.lit(0)) + lc
-        elif s.kind in ("max", "max_before"):
-            v = F.greatest(cc, lc)
-        elif s.kind == "min":
-            v = F.least(cc, lc)
-        elif s.kind == "last":
-            v = F.coalesce(lc, cc)
-        elif s.kind == "prev":
-            v = F.when(F.col("_first_in_bucket"), cc).otherwise(lc)
-        else:
-            v = cc
-        out_cols.append(v.alias(s.name))
-    return joined.select(*df.columns, *out_cols)
+    values = {s.name: F.when(s.expr.isNotNull(), 1).otherwise(0).cast("bigint") if s.kind == "count" else s.expr for s in specs}
+    base = df.select("*", bucket.alias(BUCKET), *[v.alias(f"_v_{name}") for name, v in values.items()])
+    part, in_order = [*keys, BUCKET], F.struct(*order)
+
+    summaries = {"sum": F.sum, "count": F.sum, "max": F.max, "max_before": F.max, "min": F.min}
+    summaries |= {kind: lambda v: F.min_by(v, in_order) for kind in ("first", "next")}
+    summaries |= {"prev": lambda v: F.max_by(v, in_order), "last": lambda v: F.max_by(v, F.when(v.isNotNull(), in_order))}
+    summary = base.groupBy(*part).agg(*[summaries[s.kind](F.col(f"_v_{s.name}")).alias(f"_v_{s.name}") for s in specs])
+    kinds = {f.name: f.dataType for f in summary.schema.fields}
+
+    buckets = Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    handed = {"sum": lambda v: F.sum(v).over(earlier), "max": lambda v: F.max(v).over(earlier), "min": lambda v: F.min(v).over(earlier)}
+    handed |= {"count": handed["sum"], "max_before": handed["max"], "first": lambda v: F.first(v).over(earlier)}
+    handed |= {"last": lambda v: F.last(v, ignorenulls=True).over(earlier), "prev": lambda v: F.lag(v).over(buckets)}
+
+    def border_rows(side: int, neighbour: Column, wanted: dict[str, Column]) -> DataFrame:
+        """Rows that hand values to their bucket, where the key has rows on that side."""
+        rows = summary.select(*part, neighbour.alias("_other"), *[v.cast(kinds[name]).alias(name) for name, v in wanted.items()])
+        return rows.where(F.col("_other").isNotNull()).drop("_other").withColumn("_side", F.lit(side))
+
+    typed = base.withColumns({f"_v_{s.name}": F.col(f"_v_{s.name}").cast(kinds[f"_v_{s.name}"]) for s in specs}).withColumn("_side", F.lit(0))
+    back = {f"_v_{s.name}": handed[s.kind](F.col(f"_v_{s.name}")) for s in specs if s.kind != "next"}
+    ahead = {f"_v_{s.name}": F.lead(f"_v_{s.name}").over(buckets) for s in specs if s.kind == "next"}
+    rows = typed
+    if back:
+        rows = rows.unionByName(border_rows(-1, F.lag(F.lit(1)).over(buckets), back), allowMissingColumns=True)
+    if ahead:
+        rows = rows.unionByName(border_rows(1, F.lead(F.lit(1)).over(buckets), ahead), allowMissingColumns=True)
+
+    w = Window.partitionBy(*part).orderBy("_side", *order)
+    upto, before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow), w.rowsBetween(Window.unboundedPreceding, -1)
+    frames = {"sum": lambda v: F.sum(v).over(upto), "max": lambda v: F.max(v).over(upto), "min": lambda v: F.min(v).over(upto)}
+    frames |= {"count": frames["sum"], "max_before": lambda v: F.max(v).over(before), "first": lambda v: F.first(v).over(upto)}
+    frames |= {"last": lambda v: F.last(v, ignorenulls=True).over(upto), "prev": lambda v: F.lag(v).over(w), "next": lambda v: F.lead(v).over(w)}
+    results = {f"_r_{s.name}": frames[s.kind](F.col(f"_v_{s.name}")).cast(kinds[f"_v_{s.name}"]) for s in specs}
+    out = rows.select("*", *[v.alias(name) for name, v in results.items()]).where(F.col("_side") == 0)
+    return out.select(*df.columns, *[F.col(f"_r_{s.name}").alias(s.name) for s in specs])
 
 
 def running_by_seq(
@@ -185,7 +165,7 @@ def running_by_seq(
     keys: list[str],
     seq: str,
     specs: list[Running],
-    width: int | None = None,
+    width: int | Ranges | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """:func:`running` ordered by a unique integral column, bucketed by its ranges."""
@@ -199,7 +179,7 @@ def row_numbers(
     order: list[str],
     bucket_value: str,
     name: str = "rn",
-    width: int | None = None,
+    width: int | Ranges | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """1-based row number per key along ``order``, without a one-task-per-key window.

@@ -59,7 +59,7 @@ def _next_at_or_after(points: DataFrame, keys: list[str], t: str, gap: int, widt
     both = data.unionByName(probes).withColumn("_neg", -F.col("_time"))
     # descending time, points before probes at equal time: the last point seen is
     # the first one at or after the probe's time
-    out = running(both, keys, ["_neg", "_kind"], [Running("_nxt", "last", F.col("_val"))], bucket_of("_neg", width))
+    out = running(both, keys, ["_neg", "_kind"], [Running("_nxt", "last", F.col("_val"))], -bucket_of("_time", width))
     return out.where(F.col("_kind") == 1).select(*keys, F.col("_src").alias(t), F.col("_nxt").alias("nxt"))
 
 

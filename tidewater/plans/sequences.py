@@ -21,6 +21,11 @@ def _conditions():
     return {"a": vc < 20, "b": vc >= 30, "c": (vc >= 20) & (vc <= 29), "u": vc > 20}
 
 
+def judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with condition flags."""
+    return P.flagged(readings(spark, data_dir).select("seq", "id", "ts", "vc"), _conditions())
+
+
 def sequenced(spark: SparkSession, data_dir: str, shared: bool = False) -> DataFrame:
     """Readings numbered per sensor with condition flags and running counts.
 
@@ -65,7 +70,7 @@ HOT_SENSOR_OR_HIGH_SQL = "SELECT seq, id, vc FROM sensor_readings WHERE id = 'se
 
 
 def low_then_high(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
     return p.where(F.col("nxt_is_b")).select("a_seq", F.col("nxt_seq").alias("b_seq"), "id")
 
 
@@ -97,7 +102,7 @@ WHERE a.is_a AND b.is_b
 
 
 def low_not_followed_by_high(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
     return p.where(F.col("nxt_seq").isNotNull() & ~F.col("nxt_is_b")).select(F.col("a_seq").alias("seq"), "id")
 
 
@@ -105,7 +110,7 @@ LOW_NOT_FOLLOWED_BY_HIGH_SQL = _SEQ_CTE + "SELECT seq, id FROM n WHERE is_a AND
 
 
 def low_then_mid(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "c")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
     return p.where(F.col("nxt_is_c")).select("a_seq", F.col("nxt_seq").alias("c_seq"), "id")
 
 
@@ -165,8 +170,8 @@ FROM ga x JOIN ga y ON x.id = y.id AND x.seg = y.seg AND y.i >= x.i + 1
 
 
 def adjacent_lows(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = P.adjacent_run(sequenced(spark, data_dir), "id", ["a", "a"])
-    return m.select(F.col("seqs")[0].alias("first_seq"), F.col("seqs")[1].alias("second_seq"), "id")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
+    return p.where(F.col("nxt_is_a")).select(F.col("a_seq").alias("first_seq"), F.col("nxt_seq").alias("second_seq"), "id")
 
 
 ADJACENT_LOWS_SQL = _SEQ_CTE + "SELECT seq AS first_seq, nxt_seq AS second_seq, id FROM n WHERE is_a AND nxt_a"
@@ -212,7 +217,7 @@ WHERE r0.is_a AND r1.is_b AND r2.is_a AND r3.is_b
 
 
 def low_then_high_within(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
     ok = F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") < WITHIN)
     return p.where(ok).select("a_seq", F.col("nxt_seq").alias("b_seq"), "id")
 
@@ -222,7 +227,7 @@ LOW_THEN_HIGH_WITHIN_SQL = _SEQ_CTE + "SELECT seq AS a_seq, nxt_seq AS b_seq, id
 
 def write_timed_matches(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write full 'low next high within 2 s' matches and those that time out to an output each."""
-    p = P.next_row_pairs(sequenced(spark, data_dir), "id", "a", "b")
+    p = P.next_row_pairs(judged(spark, data_dir), "id", "a")
     in_time = F.col("nxt_is_b") & (F.col("nxt_ts") - F.col("a_ts") < WITHIN)
     output = F.when(in_time, "matches").when(F.col("nxt_seq").isNull() | F.col("nxt_is_b"), "timeouts")
     rows = p.select("a_seq", F.when(in_time, F.col("nxt_seq")).alias("b_seq"), "id", (F.col("a_ts") + WITHIN).alias("timeout_time"), output.alias("output"))
