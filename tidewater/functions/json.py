@@ -19,10 +19,14 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
+def string_in(value: Column) -> Column:
+    """The text of a JSON value (a variant) if it is a string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def json_string(text: Column, field: str) -> Column:
     """Top-level ``field`` of a JSON object if it is a string, else null; the last one if it repeats."""
-    value = F.from_json(F.when(is_json_object(text), text), f"`{field}` variant", _STRICT)[field]
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return string_in(typed_fields(text, f"`{field}` variant")[field])
 
 
 def json_field_text(text: Column, field: str) -> Column:
@@ -38,4 +42,4 @@ def typed_fields(text: Column, schema: str) -> Column:
     A field whose JSON value does not fit its type is null on its own; the other
     fields keep their values.  Null when the text is not a complete JSON object.
     """
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    return F.from_json(F.when(is_json_object(text), text), schema, _STRICT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidewater.functions.json import is_json_object, json_field_text, json_string, typed_fields
+from tidewater.functions.json import is_json_object, json_field_text, json_string, string_in, typed_fields
 from tidewater.session import job_folder
 from tidewater.sources.outputs import read_outputs, write_together
 from tidewater.sources.tables import read_table
@@ -22,12 +22,12 @@ def level_field_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_json_records(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write typed ``records`` with their topic metadata, and values that are not a complete
     JSON object unchanged to ``quarantine``."""
-    value, parsed = F.col("value"), is_json_object(F.col("value"))
-    typed = typed_fields(value, "ts bigint, vc int")
-    rows = sensor_json(spark, data_dir).select(
+    typed = sensor_json(spark, data_dir).withColumn("fields", typed_fields(F.col("value"), "id variant, ts bigint, vc int"))
+    parsed = F.col("fields").isNotNull()
+    rows = typed.select(
         "record_id", "src_partition", "src_offset", json_string(F.col("key"), "id").alias("key_id"),
-        json_string(value, "id").alias("id"), typed["ts"].alias("ts_ms"), typed["vc"].alias("vc"),
-        F.when(~parsed, value).alias("value"), F.when(parsed, "records").otherwise("quarantine").alias("output"),
+        string_in(F.col("fields.id")).alias("id"), F.col("fields.ts").alias("ts_ms"), F.col("fields.vc").alias("vc"),
+        F.when(~parsed, F.col("value")).alias("value"), F.when(parsed, "records").otherwise("quarantine").alias("output"),
     )
     write_together(rows, folder)
 
