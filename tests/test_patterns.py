@@ -3,6 +3,8 @@ ordered by (ts, seq); rows 3 and 4 share a second."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +113,33 @@ def test_loops_across_many_ranges_match_a_sequential_walk(spark):
     for min_len, width in [(2, 3), (1, 7), (3, None)]:
         got = sorted((r["id"], r["start_seq"], r["len"], r["end_seq"]) for r in P.loops_until(seqd, "id", "a", "u", min_len, width=width).collect())
         assert got == _loops_by_hand(rows, min_len)
+
+
+def _skip_to_last_by_hand(classes, max_loop):
+    """Search from each row in turn; after a match, go on from its last loop row."""
+    found, at = [], 0
+    while at < len(classes):
+        end = next((j for j in range(at, len(classes)) if classes[j] == "B"), None)
+        if classes[at] != "A" or end is None:
+            at += 1
+            continue
+        loop = 1
+        while loop < max_loop and classes[at + loop] == "A":
+            loop += 1
+        found.append([*range(at, at + loop), next(j for j in range(at + loop, len(classes)) if classes[j] == "B")])
+        at = max(at + 1, at + loop - 1)
+    return found
+
+
+@pytest.mark.parametrize("max_loop", [1, 2, 3, 4])
+def test_skip_to_last_follows_each_match(spark, max_loop):
+    rng = random.Random(max_loop)
+    keys = {"short": "AAAB", "none": "AAAA"} | {f"k{i}": "".join(rng.choice("AAABX") for _ in range(40)) for i in range(6)}
+    rows = [(n * 1000 + i, k, i, c) for n, (k, classes) in enumerate(keys.items()) for i, c in enumerate(classes)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long, cls string")
+    seqd = P.sequence(df, "k", "ts", "seq", {"a": F.col("cls") == "A", "b": F.col("cls") == "B"}, width=5)
+    rules = P.apply_skip_rules(P.loop_then_first_later(seqd, "k", "a", "b", max_loop), "k").where(F.col("rule") == P.SKIP_TO_LAST)
+    want = [[n * 1000 + i for i in match] for n, classes in enumerate(keys.values()) for match in _skip_to_last_by_hand(classes, max_loop)]
+    assert lists(rules) == sorted(want)
+    if max_loop == 3:
+        assert sum(m[0] < 1000 for m in want) == 2

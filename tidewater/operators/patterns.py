@@ -161,7 +161,11 @@ def adjacent_run(seqd: DataFrame, key: str, steps: list[str], seq: str = "seq")
 
 def loop_then_first_later(seqd: DataFrame, key: str, a: str, b: str, max_loop: int = 2, seq: str = "seq") -> DataFrame:
     """Matches of 1..``max_loop`` adjacent A rows followed by the first later B row.
-    Returns key, start_seq, end_seq (the B), n_rows and seqs (A seqs then B)."""
+    Returns key, start_seq, end_seq (the B), n_rows, seqs (A seqs then B) and ``resumed``:
+    whether a search that goes on from the last loop row of each match starts here.
+
+    Such a search takes the longest loop each time, so within a run of adjacent A rows it
+    starts at every ``max_loop - 1``-th row and at the run's last one."""
     parts = []
     for length in range(1, max_loop + 1):
         run = adjacent_run(seqd, key, [a] * length, seq)
@@ -173,7 +177,11 @@ def loop_then_first_later(seqd: DataFrame, key: str, a: str, b: str, max_loop: i
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # A rows without others between them have the same difference of the two numbers
+    loops = seqd.where(F.col(f"is_{a}")).select(key, (F.col("rn") - F.col(f"n_{a}")).alias("_run"), F.col(f"n_{a}").alias("_i"), F.col(seq).alias("start_seq"))
+    runs = loops.groupBy(key, "_run").agg(F.min("_i").alias("_first"), F.max("_i").alias("_end"))
+    resumed = (F.col("_i") == F.col("_end")) | ((F.col("_i") - F.col("_first")) % max(1, max_loop - 1) == 0)
+    return out.join(loops.join(runs, [key, "_run"]).select("start_seq", resumed.alias("resumed")), "start_seq")
 
 
 NO_SKIP = "no_skip"
@@ -194,19 +202,19 @@ def apply_skip_rules(matches: DataFrame, key: str) -> DataFrame:
       most rows;
     * ``skip_past_last_event``: per end row, the earliest-starting match (most rows);
       later ones start before that end and are skipped;
-    * ``skip_to_last`` (resume at the last loop row): per start row as for
-      ``skip_to_next``, since a resumed match starts at the previous match's last
-      loop row, which is itself a start.
+    * ``skip_to_last`` (go on from the last loop row): as ``skip_to_next``, for the start
+      rows that such a search comes to.
 
     Choices are min-by aggregates, so each task pre-reduces before the shuffle.
     """
     best = F.struct(F.col("end_seq"), (-F.col("n_rows")).alias("neg_rows"), F.col("seqs"))
-    per_start = matches.groupBy(key, "start_seq").agg(F.min(best).alias("_m")).select(key, F.col("_m.seqs").alias("seqs"))
+    per_start = matches.groupBy(key, "start_seq").agg(F.min(best).alias("_m"), F.first("resumed").alias("resumed"))
+    per_start = per_start.select(key, F.col("_m.seqs").alias("seqs"), "resumed")
     earliest = F.struct(F.col("start_seq"), (-F.col("n_rows")).alias("neg_rows"), F.col("seqs"))
     per_end = matches.groupBy(key, "end_seq").agg(F.min(earliest).alias("_m")).select(key, F.col("_m.seqs").alias("seqs"))
     return (
         matches.select(F.lit(NO_SKIP).alias("rule"), key, "seqs")
         .unionByName(per_start.select(F.lit(SKIP_TO_NEXT).alias("rule"), key, "seqs"))
         .unionByName(per_end.select(F.lit(SKIP_PAST_LAST_EVENT).alias("rule"), key, "seqs"))
-        .unionByName(per_start.select(F.lit(SKIP_TO_LAST).alias("rule"), key, "seqs"))
+        .unionByName(per_start.where("resumed").select(F.lit(SKIP_TO_LAST).alias("rule"), key, "seqs"))
     )

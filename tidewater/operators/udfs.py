@@ -71,6 +71,10 @@ def flat_map(df: DataFrame, fn: Callable[..., Iterable[tuple]], columns: list[st
     return df.select(*dict.fromkeys([*keep, *columns])).mapInPandas(run, schema)
 
 
+#: Accumulators that a task keeps before it sends them on.
+HELD_KEYS = 100_000
+
+
 class Aggregator(Protocol):
     """User aggregate: ``create() -> acc``, ``add(acc, value) -> acc``,
     ``merge(acc, acc) -> acc`` and ``result(acc) -> value``."""
@@ -84,36 +88,44 @@ class Aggregator(Protocol):
     def result(self, acc: Any) -> Any: ...
 
 
-def aggregate_by(df: DataFrame, keys: list[str], value: str, agg: Aggregator, result_name: str, result_type: str) -> DataFrame:
-    """One row per key with ``agg``'s result over the key's values.
+def aggregate_by(df: DataFrame, keys: list[str], value: str, agg: Aggregator, result_name: str, result_type: str, held_keys: int = HELD_KEYS) -> DataFrame:
+    """One row per key with ``agg``'s result over the key's values; null keys are a group.
 
-    Phase one folds each input partition's rows into one accumulator per key;
-    phase two groups the (pickled) accumulators by key and merges them, so the
-    final merge sees at most one accumulator per input partition and key."""
+    Rows are folded into one accumulator per key before the shuffle.  A task sends its
+    accumulators on when it holds ``held_keys`` of them.  They arrive sorted by key, so
+    the final step merges one key at a time and emits it when the next one begins:
+    memory doesn't grow with the number of keys."""
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema.fields)
+    plain = lambda part: part.astype(object).where(part.notna(), None)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
+        send = lambda: pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "_acc"])
         for batch in batches:
-            vals = batch[value].astype(object).where(batch[value].notna(), None)
-            for k, v in zip(batch[keys].itertuples(index=False, name=None), vals):
-                acc = accs.get(k)
-                accs[k] = agg.add(agg.create() if acc is None else acc, v)
-        rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_acc"])
+            for k, v in zip(plain(batch[keys]).itertuples(index=False, name=None), plain(batch[value])):
+                if k not in accs and len(accs) >= held_keys:
+                    yield send()
+                    accs.clear()
+                accs[k] = agg.add(accs[k] if k in accs else agg.create(), v)
+        yield send()
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, Any] = {}
+        current, acc, names = None, None, [*keys, result_name]
         for batch in batches:
-            for k, blob in zip(batch[keys].itertuples(index=False, name=None), batch["_acc"]):
+            done = []
+            for k, blob in zip(plain(batch[keys]).itertuples(index=False, name=None), batch["_acc"]):
                 part = pickle.loads(blob)
-                acc = accs.get(k)
-                accs[k] = part if acc is None else agg.merge(acc, part)
-        yield pd.DataFrame([(*k, agg.result(a)) for k, a in accs.items()], columns=[*keys, result_name])
+                if k == current:
+                    acc = agg.merge(acc, part)
+                    continue
+                if current is not None:
+                    done.append((*current, agg.result(acc)))
+                current, acc = k, part
+            yield pd.DataFrame(done, columns=names)
+        yield pd.DataFrame([(*current, agg.result(acc))] if current is not None else [], columns=names)
 
     partials = df.select(*keys, value).mapInPandas(partial, f"{key_schema}, _acc binary")
-    # each key has at most one accumulator per input partition here
-    return partials.repartition(*keys).mapInPandas(final, f"{key_schema}, {result_name} {result_type}")
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(final, f"{key_schema}, {result_name} {result_type}")
 
 
 def _group_slices(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, dict[str, np.ndarray]]]:
