@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.labelled import hash_remainder
 from tidewater.llm.lookup import CHUNK_BYTES, answer, ask, conclude, in_chunks, split_by_range
-from tidewater.llm.textbytes import SPACE, buffer_of, mix, words_of, LOWER
+from tidewater.llm.textbytes import LOWER, SPACE, buffer_of, mix, row_blocks, words_of
 from tidewater.sources.tables import read_table
 
 #: bytes before a byte that the model looks at
@@ -152,8 +152,9 @@ def _short_contexts(docs: DataFrame) -> list[Level]:
     def count(batches):
         events, counts = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
-            found = np.unique(text_events(batch["text"], SPLIT - 1)[1], return_counts=True)
-            events, counts = summed(np.append(events, found[0]), np.append(counts, found[1]))
+            for a, b in row_blocks(buffer_of(batch["text"])[1]):
+                found = np.unique(text_events(batch["text"].slice(a, b - a), SPLIT - 1)[1], return_counts=True)
+                events, counts = summed(np.append(events, found[0]), np.append(counts, found[1]))
         yield pa.RecordBatch.from_arrays([pa.array(events.view(np.int64)), pa.array(counts.astype(np.int64))], ["event", "n"])
 
     rows = docs.select("text").mapInArrow(count, "event long, n long").groupBy("event").agg(F.sum("n").alias("n")).toArrow()
