@@ -54,3 +54,11 @@ def test_closing_marks(spark):
 
 def test_empty_table(odd_docs):
     assert clean_lines(odd_docs.limit(0)).collect() == []
+
+
+def test_filters_come_after_the_rules(spark, odd_docs):
+    cleaned = clean_lines(odd_docs)
+    assert cleaned.where("kept").count() == sum(r.kept for r in cleaned.collect())
+    plan = cleaned.where("kept AND lost < 0.1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_count") == cleaned._jdf.queryExecution().optimizedPlan().toString().count("regexp_count")
+    assert plan.index("Filter") < plan.index("Generate")

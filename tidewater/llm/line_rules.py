@@ -77,7 +77,9 @@ def clean_lines(
         F.when(chars > 0, 1 - F.length("clean_text") / chars).otherwise(F.lit(0.0)).alias("lost"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= most_lost))
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= most_lost))
+    # a generated row is computed once; a filter on it would otherwise compute its columns anew
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
