@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.labelled import hash_remainder
-from tidewater.llm.lookup import CHUNK_BYTES, answer, ask, conclude, in_chunks, split_by_range
+from tidewater.llm.lookup import answer, ask, conclude, in_chunks, split_by_range
 from tidewater.llm.textbytes import LOWER, SPACE, buffer_of, mix, row_blocks, words_of
 from tidewater.sources.tables import read_table
 
 #: bytes before a byte that the model looks at
 ORDER = 5
+#: Text of a chunk; every byte becomes one event per length of context.
+CHUNK_BYTES = 4 << 20
 #: contexts of fewer bytes than this are few enough for every task to know them all
 SPLIT = 3
 #: bytes that no UTF-8 text holds
