@@ -26,22 +26,27 @@ def connect_map(
     return union_all(map_a(a), map_b(b))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """As many partitions as the session shuffles into, so the number grows with the cluster."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_by(df: DataFrame, *keys: str | Column, partitions: int | None = None) -> DataFrame:
     """Hash-partition so that all rows of a key are in one partition (a shuffle)."""
     return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
 
 
-def rebalance(df: DataFrame, partitions: int) -> DataFrame:
-    """Round-robin over ``partitions``.  Spark sorts each input partition before the
-    round-robin, so a retried task sends every row to the same place."""
-    return df.repartition(partitions)
+def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows to partitions in turn, by default as many as the session shuffles into.
+
+    Spark sorts each input partition before, so a retried task sends every row to the same place."""
+    return df.repartition(partitions or _shuffle_partitions(df))
 
 
-def random_shuffle(df: DataFrame, partitions: int, seed: int, row_key: list[str]) -> DataFrame:
+def random_shuffle(df: DataFrame, seed: int, row_key: list[str], partitions: int | None = None) -> DataFrame:
     """Spread rows over partitions at random: the target is a seeded hash of the
     row's key columns, so it is uniform yet identical when a task is retried."""
-    target = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]), F.lit(partitions))
-    return df.withColumn("_target", target).repartition(partitions, "_target").drop("_target")
+    return df.repartition(partitions or _shuffle_partitions(df), F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]))
 
 
 def with_partition(df: DataFrame, name: str = "partition") -> DataFrame:

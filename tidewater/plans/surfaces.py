@@ -1,6 +1,6 @@
 """Jobs that exercise the general-purpose surfaces on the raw tables: strict unions,
-connect-and-map, redistribution, user functions, literal lookup tables, a custom
-source and the labelled and topic sinks."""
+connect-and-map, redistribution, user functions, lookup tables listed in code, and the
+labelled and topic sinks."""
 
 from __future__ import annotations
 
@@ -13,13 +13,11 @@ from tidewater.operators import udfs as U
 from tidewater.operators.watermarks import window_start
 from tidewater.plans.readings import readings
 from tidewater.plans.words import word_lines
-from tidewater.schemas import SENSOR_READINGS
-from tidewater.sources import custom
+from tidewater.session import job_folder
 from tidewater.sources.records import to_topic_records, topic_record_value
-from tidewater.sources.sinks import with_label
-from tidewater.sources.tables import read_table, table_path
-
-PARTITIONS = 8
+from tidewater.sources.sinks import write_labelled
+from tidewater.sources.tables import read_table
+from tidewater.sources.values import numbered_rows
 
 
 def creates_and_pays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +47,17 @@ UNION ALL SELECT 'order', 'long:' || CAST(order_id AS VARCHAR) FROM order_log
 
 def readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings hash-partitioned by sensor, with the partition each landed in."""
-    return X.with_partition(X.key_by(readings(spark, data_dir).select("seq", "id"), "id", partitions=PARTITIONS))
+    return X.with_partition(X.key_by(readings(spark, data_dir).select("seq", "id"), "id"))
 
 
 def readings_round_robin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.with_partition(X.rebalance(readings(spark, data_dir).select("seq", "id"), PARTITIONS))
+    """Readings dealt evenly to as many partitions as the session shuffles into."""
+    return X.with_partition(X.rebalance(readings(spark, data_dir).select("seq", "id")))
 
 
 def readings_random_spread(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    return X.with_partition(X.random_shuffle(readings(spark, data_dir).select("seq", "id"), PARTITIONS, seed, ["seq"]))
+    """Readings spread at random, the same way in every run with this seed."""
+    return X.with_partition(X.random_shuffle(readings(spark, data_dir).select("seq", "id"), seed, ["seq"]))
 
 
 # --- user functions ---------------------------------------------------------------------------
@@ -173,13 +173,13 @@ FROM sensor_readings GROUP BY 1, 2
 
 # --- sources and sinks ------------------------------------------------------------------------
 
-# Level bands listed in code: band number, name, lower bound (inclusive), upper bound (exclusive).
-LEVEL_BANDS = [(1, "low", None, 20), (2, "mid", 20, 30), (3, "high", 30, None)]
+# Level bands: name, lower bound (inclusive), upper bound (exclusive).
+LEVEL_BANDS = [("low", None, 20), ("mid", 20, 30), ("high", 30, None)]
 
 
 def banded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings tagged with a band from a small table listed in code, numbered in list order."""
-    bands = spark.createDataFrame(LEVEL_BANDS, "band_no int, band string, lo int, hi int")
+    bands = numbered_rows(spark, LEVEL_BANDS, "band string, lo int, hi int", "band_no")
     r = readings(spark, data_dir).select("seq", "vc")
     cond = (F.col("lo").isNull() | (F.col("vc") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("vc") < F.col("hi")))
     # three literal rows: broadcasting them is bounded by construction
@@ -193,17 +193,10 @@ FROM sensor_readings
 """
 
 
-def readings_from_custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table read through the user-written row-group source."""
-    custom.register(spark)
-    return spark.read.format("parquet_groups").schema(SENSOR_READINGS).load(table_path(data_dir, "sensor_readings"))
-
-
-READINGS_FROM_CUSTOM_SOURCE_SQL = "SELECT * FROM sensor_readings"
-
-
 def labelled_readings(spark: SparkSession, data_dir: str, label: str | None = "sensor") -> DataFrame:
-    return with_label(readings(spark, data_dir), label)
+    """Readings as they come back from a sink that adds a label to each."""
+    folder = job_folder(spark, "labelled_readings")
+    return write_labelled(readings(spark, data_dir), folder, label)
 
 
 LABELLED_READINGS_SQL = "SELECT *, 'sensor' AS label FROM sensor_readings"

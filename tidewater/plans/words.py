@@ -1,4 +1,4 @@
-"""Jobs over text lines: tokens, running word counts and plain line scans."""
+"""Jobs over text lines: tokens and running word counts, of tables and of files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidewater.functions.text import tokens
 from tidewater.operators.scan import Running, bucket_of, bucket_width, running
 from tidewater.sources.tables import read_table
+from tidewater.sources.text_files import read_text_lines
 
 
 def word_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +60,12 @@ SELECT line_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY line_id, po
 """
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as one row per line: ``source`` (file path) and ``text`` unchanged."""
-    return spark.read.text(path).select(F.input_file_name().alias("source"), F.col("value").alias("text"))
+def count_words_in_files(spark: SparkSession, path: str, folder: str) -> None:
+    """Write the running count of every word of the text files at ``path`` as Parquet to a new folder.
 
-
-def lines_as_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lines viewed as files: source, line_no, text exactly as stored."""
-    return word_lines(spark, data_dir).select("source", "line_no", "text")
-
-
-LINES_AS_FILES_SQL = "SELECT source, line_no, text FROM word_lines"
+    Columns: line (its number over all files by name), pos, word, n."""
+    lines = read_text_lines(spark, path).select(F.col("position").alias("line"), "text")
+    running_word_counts(lines, order="line").select("line", "pos", "word", "n").write.parquet(folder)
 
 
 WORD_TOTALS_SQL = r"""

@@ -1,5 +1,4 @@
-"""Sinks: labelled output and checkpointed file sinks, which Spark commits exactly once
-per micro-batch.  Jobs with several outputs use :mod:`tidewater.sources.outputs`."""
+"""Labelled output.  Jobs with several outputs use :mod:`tidewater.sources.outputs`."""
 
 from __future__ import annotations
 
@@ -11,17 +10,15 @@ def with_label(df: DataFrame, label: str | None = None) -> DataFrame:
     return df.withColumn("label", F.lit(label).cast("string"))
 
 
-def write_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger_once: bool = True, partition_by: list[str] | None = None):
-    """Start a checkpointed file sink; with ``trigger_once`` it processes what is
-    available and stops."""
-    w = df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if trigger_once:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def write_labelled(df: DataFrame, folder: str, label: str | None = None) -> DataFrame:
+    """Write rows with their label as Parquet to ``folder`` and return what readers find there.
 
-
-def print_rows(df: DataFrame, label: str | None = None, n: int = 20) -> None:
-    """Console sink for batch output, prefixed by the label like a labelled print."""
-    with_label(df, label).show(n, truncate=False)
+    A table needs a new folder.  A stream writes all rows there are and stops; called again, it
+    adds those that came since, each exactly once, as its checkpoint stands beside its rows."""
+    labelled, rows = with_label(df, label), f"{folder}/rows"
+    if df.isStreaming:
+        query = labelled.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start(rows)
+        query.awaitTermination()
+    else:
+        labelled.write.parquet(rows)
+    return df.sparkSession.read.schema(labelled.schema).parquet(rows)
