@@ -1,4 +1,5 @@
 import re
+import time
 
 from tidewater.llm.licenses import PHRASES, document_licenses, find_licenses, rules
 
@@ -94,3 +95,18 @@ def test_labels_of_a_table(spark, tmp_path, odd_docs):
     assert (got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, None, "", 0.0)
     assert (got[3].labels, got[3].score) == ("apache", 0.5)
     assert find_licenses(odd_docs.limit(0)).collect() == []
+
+
+def test_thousands_of_notices_in_one_text(spark):
+    """Places keep their order over many lists, and twice the notices take about twice the time."""
+
+    def taken(n):
+        docs = spark.createDataFrame([(1, "see the mit license or " * n)], "doc_id long, text string")
+        start = time.monotonic()
+        row = find_licenses(docs).first()
+        assert [p.start for p in row.phrases] == [2 + 5 * i for i in range(n)] and len(row.notices) == n
+        return time.monotonic() - start
+
+    taken(10)
+    short, long = taken(4000), taken(16000)
+    assert long < 8 * short + 2

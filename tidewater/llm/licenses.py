@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tidewater.sources.tables import read_table
 
+#: Places are gathered in lists of this length.
+BLOCK = 100
+
 #: Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -284,35 +288,59 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _listed(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step(state, item)`` gives for each item besides the next state, nulls left out.
+
+    Appending copies a list, so places go to short lists first and a text with thousands of
+    notices takes time in proportion."""
+    short = F.array().cast(f"array<{kind}>")
+
+    def append(seen: Column, item: Column) -> Column:
+        following, found = step(seen["state"], item)
+        return F.struct(following.alias("state"), F.when(found.isNull(), seen["found"]).otherwise(F.array_append(seen["found"], found)).alias("found"))
+
+    def block(every: Column, seen: Column, i: Column) -> Column:
+        return F.aggregate(
+            F.slice(every, i, F.lit(BLOCK)),
+            F.struct(seen["state"].alias("state"), short.alias("found")),
+            append,
+            lambda last: F.struct(last["state"].alias("state"), F.array_append(seen["lists"], last["found"]).alias("lists")),
+        )
+
+    start = F.struct(state.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("lists"))
+    # the list of one list binds the items, which are worked out once and not for each block
+    whole = F.transform(
+        F.array(items),
+        lambda every: F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK)), start, lambda seen, i: block(every, seen, i), lambda seen: F.flatten(seen["lists"])),
+    )
+    return F.get(whole, F.lit(0))
+
+
 def _places(words: Column, pattern: Column) -> Column:
     """(start, end, found) in words of every match, from text with a space around each word."""
     whole = F.concat(F.lit(r"(?s)\G(.*? )("), pattern, F.lit(")(?= )"))
     pairs = F.arrays_zip(F.regexp_extract_all(words, whole, F.lit(1)).alias("gap"), F.regexp_extract_all(words, whole, F.lit(2)).alias("found"))
-    empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + _spaces(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + _spaces(pair["gap"])
         end = start + _spaces(pair["found"])
-        place = F.struct(start.alias("start"), (end + 1).alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(seen["places"], place).alias("places"))
+        return end, F.struct(start.alias("start"), (end + 1).alias("end"), pair["found"].alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(-1).alias("at"), empty.alias("places")), step, lambda seen: seen["places"])
+    return _listed(pairs, F.lit(-1), "struct<start:int,end:int,found:string>", step)
 
 
 def _not_contained(places: Column) -> Column:
     """Drop places that lie inside an earlier or longer one of the same or a higher priority."""
     ordered = F.array_sort(F.transform(places, lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("minus_end"), (-p["priority"]).alias("minus_priority"), p["rule"].alias("rule"), p["label"].alias("label"))))
-    start = F.struct(F.array(*[F.lit(0)] * len(CERTAINTY)).alias("ends"), F.array().cast("array<struct<label:string,priority:int,start:int,end:int>>").alias("kept"))
 
-    def step(seen: Column, p: Column) -> Column:
+    def step(ends: Column, p: Column) -> tuple[Column, Column]:
         end, priority = -p["minus_end"], -p["minus_priority"]
         place = F.struct(p["label"].alias("label"), priority.alias("priority"), p["start"].alias("start"), end.alias("end"))
-        inside = F.get(seen["ends"], priority) >= end
         # an end of one priority also covers all lower ones
-        ends = F.transform(seen["ends"], lambda e, i: F.when(i <= priority, F.greatest(e, end)).otherwise(e))
-        return F.struct(ends.alias("ends"), F.when(inside, seen["kept"]).otherwise(F.array_append(seen["kept"], place)).alias("kept"))
+        following = F.transform(ends, lambda e, i: F.when(i <= priority, F.greatest(e, end)).otherwise(e))
+        return following, F.when(F.get(ends, priority) < end, place)
 
-    return F.aggregate(ordered, start, step, lambda seen: seen["kept"])
+    return _listed(ordered, F.array(*[F.lit(0)] * len(CERTAINTY)), "struct<label:string,priority:int,start:int,end:int>", step)
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
