@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidewater.llm.suffix_dedup import equal_suffixes, remove_known_strings
+from tidewater.llm.lookup import in_chunks, split_by_range
+from tidewater.llm.suffix_dedup import _segments, equal_suffixes, remove_known_strings
+from tidewater.llm.textbytes import buffer_of
 
 
 @pytest.mark.parametrize("letters,depth", [(2, 50), (26, 50), (1, 33), (3, 7)])
@@ -47,3 +50,19 @@ def test_repeated_rows_null_ids_and_empty_table(spark, odd_docs):
     rows = spark.createDataFrame([(None, text), (3, text), (3, text), (8, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 99, r.n_removed) for r in remove_known_strings(rows).collect()) == [(3, 0), (3, 0), (8, 60), (99, 60)]
     assert remove_known_strings(odd_docs.limit(0)).collect() == []
+
+
+def test_rows_without_ids_are_one_document_in_many_chunks(spark):
+    text = "0123456789" * 6
+    rows = spark.createDataFrame([(None, f"{i} {text}") for i in range(200)] + [(3, text)], "doc_id long, text string")
+    assert in_chunks(rows, "doc_id", "text", 1000)[0].select("chunk").distinct().count() > 5
+    got = remove_known_strings(rows, chunk_bytes=1000).collect()
+    assert sorted({(r.doc_id or 99, r.n_removed) for r in got}) == [(3, 0), (99, 60)] and len(got) == 201
+
+
+def test_parts_are_even():
+    rng = np.random.default_rng(4)
+    data, offsets = buffer_of(pa.array(["".join(map(chr, rng.integers(97, 123, 20_000))) for _ in range(40)]))
+    anchors = np.unique(_segments(data, offsets, 50, 20)[3])
+    sizes = [b - a for _, a, b in split_by_range(anchors, 366)]
+    assert len(sizes) == 366 and max(sizes) < 3 * len(anchors) / 366

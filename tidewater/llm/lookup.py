@@ -28,10 +28,12 @@ _SCHEMA = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("payload", pa
 def in_chunks(docs: DataFrame, doc_id: str, text: str, chunk_bytes: int = CHUNK_BYTES, extra: Column | None = None) -> tuple[DataFrame, int]:
     """Rows (chunk, doc_id, text, extra) dealt by id into chunks, and their number.
 
+    Rows without an id, which may be many, are dealt by their text.
     The number follows from the size of all texts, so a chunk's size does not grow."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // chunk_bytes))
-    columns = [F.pmod(F.xxhash64(F.col(doc_id)), F.lit(n)).alias("chunk"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")]
+    dealt = F.xxhash64(F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text)))
+    columns = [F.pmod(dealt, F.lit(n)).alias("chunk"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")]
     return docs.select(*columns, (extra if extra is not None else F.lit(None).cast("int")).alias("extra")).repartition(n, "chunk"), n
 
 

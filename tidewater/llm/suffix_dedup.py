@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.lookup import CHUNK_BYTES, answer, ask, conclude, in_chunks, split_by_range
-from tidewater.llm.textbytes import BYTE_VALUES, between, buffer_of, covered, gather, ranges, rolling, row_blocks, sums
+from tidewater.llm.textbytes import BYTE_VALUES, between, buffer_of, covered, gather, mix, ranges, rolling, row_blocks, sums
 from tidewater.sources.tables import read_table
 
 STRING_BYTES = 50
@@ -101,7 +101,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int, anchor: int) ->
         count = np.diff(np.append(first, len(least)))
         first, count = first[whole[first]], count[whole[first]]
         content = between(sums(values), first, first + count + size - 1)
-        parts.append((row[first], first + offsets[a], count, least[first], content))
+        # least values crowd at the low end; mixed, they spread evenly over all parts
+        parts.append((row[first], first + offsets[a], count, mix(least[first]), content))
     if not parts:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*parts))
