@@ -54,6 +54,7 @@ def curriculum_mix(
     weights: tuple = WEIGHTS,
     schedules: tuple = SCHEDULES,
     slice_documents: int = SLICE_DOCUMENTS,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Choose how many words of each document to train on, and when.
 
@@ -66,12 +67,14 @@ def curriculum_mix(
 
     Returns (doc_id, size, source, source_size, target, taken, position, positions):
     ``positions`` from 0 to 1 are those of each reading and ``position`` is the first,
-    null for documents that aren't taken.  Null and empty
+    null for documents that aren't taken; ``extra`` follows if the caller needs a column along
+    with them.  Null and empty
     texts have size 0 and are never taken; null is a source of its own; repeated rows
     count each.  A source's running sums go by slices of its order, so a source with a
     third of all documents is spread over many tasks.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"))
+    along = [] if extra is None else ["extra"]
+    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), *[extra.alias(c) for c in along])
     sized = written_table(sized.withColumn("draw", F.xxhash64("doc_id", F.lit("order"))), "document_sizes")
     slices = max(1, sized.count() // slice_documents)
     sized = sized.withColumn("slice", F.floor((F.col("draw") / F.lit(2.0**64) + 0.5) * slices))
@@ -100,7 +103,7 @@ def curriculum_mix(
 
     readings = [F.when(n > 0, moment(F.col("start") + F.col("source_size") * r)) for r, n in enumerate(rounds)]
     placed = placed.withColumn("positions", F.array_compact(F.array(*readings)))
-    return placed.select("doc_id", "size", "source", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions")
+    return placed.select("doc_id", "size", "source", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position"), "positions", *along)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
