@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -75,3 +76,26 @@ def test_control_tagging(spark):
     control = spark.createDataFrame([(i, _ts(i), k[1]) for i, k in enumerate(kinds) if k != "d"], "update_id long, t timestamp, value string")
     out = C.latest_control(data, control, "t", "seq", "update_id", ["value"], width=2).orderBy("seq").collect()
     assert [r["value"] for r in out] == [None, "1", "2", "x"]
+
+
+def test_no_fall_alerts_match_a_sequential_walk(spark):
+    rnd = random.Random(3)
+    rows = [(i, f"k{rnd.randint(0, 2)}", rnd.randint(0, 300), rnd.choice([None, 1, 2, 2, 2, 3])) for i in range(1, 400)]
+    expected = []
+    for key in ("k0", "k1", "k2"):
+        deadline = armed_by = last = None
+        for seq, _, ts, vc in sorted((r for r in rows if r[1] == key and r[3] is not None), key=lambda r: (r[2], r[0])):
+            if deadline is not None and deadline <= ts:
+                expected.append((key, deadline, armed_by))
+                deadline = None
+            if deadline is None or vc < last:
+                deadline, armed_by = ts + 5, seq
+            last = vc
+        expected.append((key, deadline, armed_by))
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+    for width in (None, 20):
+        out = T.no_fall_alerts(df, "id", "ts", "seq", "vc", 5, width=width)
+        assert sorted(map(tuple, out.collect())) == sorted(expected)
+    # readings are ordered once and their seconds moved twice, however long a level rises
+    plan = T.no_fall_alerts(df, "id", "ts", "seq", "vc", 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 3 and "Join" not in plan

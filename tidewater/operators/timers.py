@@ -8,20 +8,16 @@
   seconds of event time, with timers re-armed by falls and after each alert.
 
 The last one is a sequential chain per key ("the next timer is armed by the first
-row at or after the previous deadline").  It is evaluated without a per-key task:
-rows are cut into independent segments at every fall, the "next arming second"
-of every second is found with a bucketed scan, and the chain from each segment's
-start is unrolled by pointer doubling -- O(log n) equi-joins on unique keys.
+row at or after the previous deadline").  Only a key's seconds matter to it: each is
+first reduced to one row, in parallel, and these rows are read in order of time.
 """
 
 from __future__ import annotations
 
-import math
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.operators.scan import Running, bucket_of, bucket_width, running
-from tidewater.session import written_table
+from tidewater.operators.scan import Running, cut, running
 
 
 def processing_time_alerts(df: DataFrame, key: str, arrival: str, condition: Column, delay_seconds: int) -> DataFrame:
@@ -51,39 +47,27 @@ def cancellable_deadlines(
     return alive.groupBy(key, (F.col(ts) + delay).alias("deadline")).agg(F.count(F.lit(1)).alias("n_setters"))
 
 
-def _next_at_or_after(points: DataFrame, keys: list[str], t: str, gap: int, width: int) -> DataFrame:
-    """For every (keys, t) point: the smallest point of the same keys at or after
-    ``t + gap`` (null if none), by a descending scan over points and probes."""
-    data = points.select(*keys, F.col(t).alias("_time"), F.lit(0).alias("_kind"), F.col(t).alias("_val"), F.lit(None).cast("bigint").alias("_src"))
-    probes = points.select(*keys, (F.col(t) + gap).alias("_time"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_val"), F.col(t).alias("_src"))
-    both = data.unionByName(probes).withColumn("_neg", -F.col("_time"))
-    # descending time, points before probes at equal time: the last point seen is
-    # the first one at or after the probe's time
-    out = running(both, keys, ["_neg", "_kind"], [Running("_nxt", "last", F.col("_val"))], -bucket_of("_time", width))
-    return out.where(F.col("_kind") == 1).select(*keys, F.col("_src").alias(t), F.col("_nxt").alias("nxt"))
-
-
-def _unroll_chains(jump: DataFrame, starts: DataFrame, keys: list[str], t: str, levels: int) -> DataFrame:
-    """All points reachable from each start by repeated ``nxt`` (start included).
-
-    ``J_{k+1} = J_k o J_k``; the reachable set is expanded from the highest level
-    down: ``S <- S u J_k(S)``, which after level 0 holds the first 2^(levels+1)
-    chain points.  Each level is written as a table, so the plan stays linear in
-    the number of levels instead of doubling with each of them."""
-    tables = [jump.select(*keys, t, F.col("nxt").alias("j"))]
-    for _ in range(levels):
-        cur = tables[-1]
-        nxt = cur.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(t).alias("_m"), F.col("j").alias("_j2"))
-        cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col("j") == F.col("_m")]
-        tables.append(written_table(cur.join(nxt, on=cond, how="left").select(*keys, t, F.col("_j2").alias("j")), "timer-jumps"))
-    reach = starts.select(*keys, t)
-    for k in range(levels, -1, -1):
-        stepped = reach.join(tables[k], on=[*keys, t]).where(F.col("j").isNotNull()).select(*keys, F.col("j").alias(t))
-        # the new points are odd multiples of 2^k steps along the chain, never already in it
-        reach = reach.unionByName(stepped)
-        if levels > 0:
-            reach = written_table(reach, "timer-chain")
-    return reach
+def _fired(batches, delay: int):
+    """Alerts from a key's seconds in order: (key, second, first row, last row with a fall or null)."""
+    key = deadline = armed_by = schema = None
+    for batch in batches:
+        alerts = []
+        for k, second, first, fall in zip(*(column.to_pylist() for column in batch.columns)):
+            if deadline is not None and (k != key or deadline <= second):
+                alerts.append((key, deadline, armed_by))
+                deadline = None
+            if fall is not None or deadline is None:
+                deadline, armed_by = second + delay, first if fall is None else fall
+            key = k
+        schema = pa.schema([batch.schema.field(i).with_name(name) for i, name in enumerate(("key", "alert_time", "arm_seq"))])
+        yield _alert_batch(alerts, schema)
+    if deadline is not None:
+        yield _alert_batch([(key, deadline, armed_by)], schema)
+
+
+def _alert_batch(alerts: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*alerts) if alerts else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def no_fall_alerts(
@@ -103,32 +87,14 @@ def no_fall_alerts(
     strictly before the deadline cancels it (and re-arms), and end of input fires
     what is pending.  Returns (key, alert_time, arm_seq).
 
-    Falls always re-arm, so each run from a fall (or the first row) up to the next
-    fall is independent: its timers are armed at the seconds of the chain
-    ``t0, first second >= t0 + delay, ...``; each such timer fires, except that the
-    last one is cancelled when the next fall comes before its deadline."""
+    Of the rows of one second only the first and the last fall can arm a timer that
+    lasts.  So one task reads at most one row per second of a key, however many
+    readings the key has, and keeps nothing but the pending timer."""
     rows = df.where(F.col(value).isNotNull()).select(key, ts, seq, value)
-    width = width or bucket_width(rows, ts)
-    bucket = bucket_of(ts, width)
-    prev = running(rows, [key], [ts, seq], [Running("_prev", "prev", F.col(value))], bucket)
-    starts = prev.withColumn("_start", F.col("_prev").isNull() | (F.col(value) < F.col("_prev")))
-    segd = running(starts, [key], [ts, seq], [Running("_seg", "count", F.when(F.col("_start"), 1))], bucket)
-
-    # the distinct seconds of each segment are read four times below: write them once
-    seconds = written_table(segd.groupBy(key, "_seg", ts).agg(F.min(seq).alias("arm_seq")), "timer-seconds")
-    seg_info = seconds.groupBy(key, "_seg").agg(F.min(ts).alias("_t0"), F.count(F.lit(1)).alias("_n"))
-    longest = seg_info.agg(F.max("_n")).first()[0] or 1
-    levels = max(0, math.ceil(math.log2(longest))) if longest > 1 else 0
-
-    keys = [key, "_seg"]
-    jump = written_table(_next_at_or_after(seconds.select(*keys, ts), keys, ts, delay, width), "timer-next")
-    chain = _unroll_chains(jump, seg_info.select(*keys, F.col("_t0").alias(ts)), keys, ts, levels)
-
-    # a chain point with a successor fired; the last one fires unless the next
-    # segment's first row (a fall) comes before its deadline
-    with_next = chain.join(jump, on=[*keys, ts], how="left")
-    next_fall = seg_info.select(key, (F.col("_seg") - 1).alias("_seg"), F.col("_t0").alias("_fall_ts"))
-    judged = with_next.join(next_fall, on=keys, how="left")
-    fires = F.col("nxt").isNotNull() | F.col("_fall_ts").isNull() | (F.col("_fall_ts") >= F.col(ts) + delay)
-    alerts = judged.where(fires).join(seconds, on=[*keys, ts])
-    return alerts.select(key, (F.col(ts) + delay).alias("alert_time"), "arm_seq")
+    prev = running(rows, [key], [ts, seq], [Running("_prev", "prev", F.col(value))], cut(rows, [key], ts, width))
+    fall = F.when(F.col(value) < F.col("_prev"), F.col(seq))
+    seconds = prev.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(F.min(seq).alias("_first"), F.max(fall).alias("_fall"))
+    in_order = seconds.repartition(key).sortWithinPartitions(key, ts)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    alerts = in_order.mapInArrow(lambda batches: _fired(batches, delay), f"key {types[key]}, alert_time {types[ts]}, arm_seq {types[seq]}")
+    return alerts.withColumnRenamed("key", key)
