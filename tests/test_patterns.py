@@ -143,3 +143,11 @@ def test_skip_to_last_follows_each_match(spark, max_loop):
     assert lists(rules) == sorted(want)
     if max_loop == 3:
         assert sum(m[0] < 1000 for m in want) == 2
+
+
+def test_loops_need_no_second_scan(spark):
+    df = spark.range(50).selectExpr("id AS seq", "'k' AS id", "id AS ts", "IF(id % 20 = 19, 25, 5) AS vc")
+    seqd = P.sequence(df, "id", "ts", "seq", {"a": F.col("vc") < 20, "u": F.col("vc") > 20})
+    loops = P.loops_until(seqd, "id", "a", "u", 2, width=4)
+    assert "Window" not in loops._jdf.queryExecution().executedPlan().toString()
+    assert loops.count() == 2 * (19 * 18 // 2) + 10 * 9 // 2

@@ -19,7 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.operators.scan import Ranges, Running, bucket_of, bucket_width, running
+from tidewater.operators.scan import Ranges, Running, bucket_of, bucket_width, cut, running
+from tidewater.session import written_table
+
+#: So many rows of a segment are paired with the starts of loops at once.
+LOOP_PIECE = 1024
 
 
 def flagged(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
@@ -39,8 +43,7 @@ def sequence(
     ``is_<name>`` (null counts as false) and ``n_<name>`` (running count)."""
     specs = [Running("rn", "count", F.lit(1))]
     specs += [Running(f"n_{name}", "count", F.when(F.col(f"is_{name}"), 1)) for name in conditions]
-    width = width or bucket_width(df, ts)
-    return running(flagged(df, conditions), [key], [ts, seq], specs, bucket_of(ts, width))
+    return running(flagged(df, conditions), [key], [ts, seq], specs, cut(df, [key], ts, width))
 
 
 def _shifted(seqd: DataFrame, key: str, number: str, offset: int, cols: dict[str, str], where: Column | None = None) -> DataFrame:
@@ -112,40 +115,32 @@ def pairs_within(
     return left.join(right, on=[key, "_t"]).where(after).select(key, "a_seq", "a_ts", "a_n", "b_seq", F.col("_t").alias("b_ts"), "b_n")
 
 
-def loops_until(
-    seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq", ts: str = "ts", width: int | None = None
-) -> DataFrame:
+def loops_until(seqd: DataFrame, key: str, a: str, stop: str, min_len: int = 2, seq: str = "seq", width: int | None = None) -> DataFrame:
     """Runs of ``min_len`` or more A rows from each start, inside segments cut at
     ``stop`` rows (stop rows belong to no segment).  Returns key, start_seq, len,
     end_seq.
 
-    Within a segment the A rows carry consecutive A counts, so every run is a range
-    of counts.  One descending scan gives each row the A count at the next stop row
-    (the segment's last A), or the key's total when no stop follows; each start is
-    then fanned out over its end counts and the end rows are found by an equi-join
-    on (key, A count), whose right side is unique.  No segment is ever gathered into
-    one task, and the work follows the output size."""
-    base = seqd.select(
-        key, F.col(ts), F.col(seq), F.col(f"is_{a}").alias("_a"), F.col(f"is_{stop}").alias("_u"), F.col(f"n_{a}").alias("_i")
-    )
-    desc = base.withColumn("_nts", -F.col(ts)).withColumn("_nseq", -F.col(seq))
-    width = width or bucket_width(desc, "_nts")
-    scanned = running(
-        desc,
-        [key],
-        ["_nts", "_nseq"],
-        [Running("_close", "last", F.when(F.col("_u"), F.col("_i"))), Running("_total", "first", F.col("_i"))],
-        bucket_of("_nts", width),
-    )
-    starts = scanned.where(F.col("_a") & ~F.col("_u")).select(
-        key, F.col(seq).alias("start_seq"), F.col("_i").alias("i"), F.coalesce("_close", "_total").alias("_last")
-    )
-    fanned = starts.where(F.col("_last") - F.col("i") + 1 >= min_len).select(
-        key, "start_seq", "i", F.explode(F.sequence(F.col("i") + min_len - 1, F.col("_last"))).alias("_j")
-    )
-    ends = base.where(F.col("_a") & ~F.col("_u")).select(key, F.col("_i").alias("_j"), F.col(seq).alias("end_seq"))
-    joined = fanned.join(ends, on=[key, "_j"])
-    return joined.select(key, "start_seq", (F.col("_j") - F.col("i") + 1).cast("int").alias("len"), "end_seq")
+    The rows of a segment have the same count of stop rows and consecutive A counts, so
+    every run is a range of counts.  A segment is cut into pieces of ``width`` A counts;
+    each start is sent once to every piece that holds ends of its runs and paired with them
+    there.  So runs are made where they are returned, never moved, and a long segment is
+    spread over tasks."""
+    width = width or LOOP_PIECE
+
+    def piece(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(width).cast("bigint"))
+
+    rows = seqd.where(F.col(f"is_{a}") & ~F.col(f"is_{stop}")).select(key, F.col(f"n_{stop}").alias("_segment"), F.col(f"n_{a}").alias("_i"), F.col(seq).alias("_seq"))
+    # read three times below
+    rows = written_table(rows, "loop-rows")
+    segment = [key, "_segment"]
+    lasts = rows.groupBy(*segment).agg(F.max("_i").alias("_last"))
+    first_end = F.col("_i") + (min_len - 1)
+    starts = rows.join(lasts, segment).where(first_end <= F.col("_last"))
+    starts = starts.select(*segment, first_end.alias("_from"), F.col("_seq").alias("start_seq"), F.explode(F.sequence(piece(first_end), piece(F.col("_last")))).alias("_piece"))
+    ends = rows.select(*segment, F.col("_i").alias("_j"), F.col("_seq").alias("end_seq"), piece(F.col("_i")).alias("_piece"))
+    runs = starts.join(ends, [*segment, "_piece"]).where(F.col("_j") >= F.col("_from"))
+    return runs.select(key, "start_seq", (F.col("_j") - F.col("_from") + min_len).cast("int").alias("len"), "end_seq")
 
 
 def adjacent_run(seqd: DataFrame, key: str, steps: list[str], seq: str = "seq") -> DataFrame:
