@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.patterns import flagged, next_row_pairs
 from tidewater.operators.running import running_sum
-from tidewater.operators.scan import KINDS, Ranges, Running, bucket_of, bucket_width, running
+from tidewater.operators.scan import KINDS, Ranges, Running, bucket_of, bucket_width, cut, running
 
 
 def expected(rows, kind, i, key):
@@ -57,3 +57,16 @@ def test_rows_are_shuffled_once(spark):
         assert plan.count("Union") == 1 and "Join" not in plan
         above_union = plan[: plan.index("Union")]
         assert above_union.count("Exchange") == 1
+
+
+def test_only_large_keys_are_cut(spark):
+    df = spark.range(1000).selectExpr("IF(id % 2 = 0, 'large', concat('k', id % 100)) AS k", "id AS ts", "id AS seq", "true AS is_a")
+    plan = next_row_pairs(df, "k", "a")._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan and plan.count("Exchange") == 1
+    bucket = cut(df, ["k"], "ts", rows_per_bucket=100)
+    buckets = {r.k: r.n for r in df.groupBy("k").agg(F.countDistinct(bucket).alias("n")).collect()}
+    assert buckets.pop("large") > 1 and set(buckets.values()) == {1}
+    got = running(df, ["k"], ["ts"], [Running("nxt", "next", F.col("seq")), Running("n", "count", F.lit(1))], bucket).collect()
+    for r in got:
+        step = 2 if r.k == "large" else 100
+        assert (r.nxt, r.n) == (r.seq + step if r.seq + step < 1000 else None, r.seq // step + 1)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.operators.scan import Ranges, Running, bucket_of, bucket_width, cut, running
+from tidewater.operators.scan import Ranges, Running, cut, running
 from tidewater.session import written_table
 
 #: So many rows of a segment are paired with the starts of loops at once.
@@ -58,8 +58,7 @@ def next_row_pairs(rows: DataFrame, key: str, a: str, seq: str = "seq", ts: str
     Returns key, a_seq, a_ts and nxt_seq, nxt_ts, nxt_is_<name>, null after a key's last row.
     One scan finds all next rows, without numbering or joining them."""
     flags = [c for c in rows.columns if c.startswith("is_")]
-    width = width or bucket_width(rows, ts)
-    found = running(rows.select(key, ts, seq, *flags), [key], [ts, seq], [Running("nxt", "next", F.struct(seq, ts, *flags))], bucket_of(ts, width))
+    found = running(rows.select(key, ts, seq, *flags), [key], [ts, seq], [Running("nxt", "next", F.struct(seq, ts, *flags))], cut(rows, [key], ts, width))
     following = [F.col(f"nxt.{c}").alias(f"nxt_{c}") for c in flags]
     return found.where(F.col(f"is_{a}")).select(key, F.col(seq).alias("a_seq"), F.col(ts).alias("a_ts"), F.col(f"nxt.{seq}").alias("nxt_seq"), F.col(f"nxt.{ts}").alias("nxt_ts"), *following)
 
