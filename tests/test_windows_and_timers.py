@@ -99,3 +99,11 @@ def test_no_fall_alerts_match_a_sequential_walk(spark):
     # readings are ordered once and their seconds moved twice, however long a level rises
     plan = T.no_fall_alerts(df, "id", "ts", "seq", "vc", 5)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 3 and "Join" not in plan
+
+
+def test_arrival_timers_are_dealt_to_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(T, "ROWS_PER_TASK", 10)
+    df = spark.range(1000).selectExpr("concat('k', id div 500) AS id", "timestamp_seconds(id div 2) AS t", "id % 4 AS v")
+    out = T.processing_time_alerts(df, "id", "t", F.col("v") > 0, 5)
+    assert out.select(F.spark_partition_id()).distinct().count() > 50
+    assert out.count() == 500 and out.agg(F.sum("n_rows")).first()[0] == 750

@@ -14,16 +14,25 @@ first reduced to one row, in parallel, and these rows are read in order of time.
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.operators.scan import Running, cut, running
 
+ROWS_PER_TASK = 1 << 20
+
 
 def processing_time_alerts(df: DataFrame, key: str, arrival: str, condition: Column, delay_seconds: int) -> DataFrame:
-    """One row per (key, fire_time): timers registered by rows meeting ``condition``."""
+    """One row per (key, fire_time): timers registered by rows meeting ``condition``.
+
+    Few timers coincide, so a task holds about as many as it has rows.  Rows are dealt to
+    more tasks as the input grows, before any are grouped."""
     fire = F.col(arrival) + F.make_interval(secs=F.lit(delay_seconds))
-    return df.where(condition).groupBy(key, fire.alias("fire_time")).agg(F.count(F.lit(1)).alias("n_rows"))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+    timers = df.where(condition).select(key, fire.alias("fire_time")).repartition(tasks, key, "fire_time")
+    return timers.groupBy(key, "fire_time").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def cancellable_deadlines(
